@@ -201,3 +201,26 @@ FROM t QUALIFY rank <= 20"""
 DAILY_VIEWS_BY_LANGUAGE_SQL = f"""WITH {DAILY_VIEWS_CTE}, {CURRENT_CATALOG_CTE}
 SELECT d.view_date, c.video_language, COUNT(*) AS videos, CAST(SUM(d.views) AS BIGINT) AS views
 FROM daily d LEFT JOIN catalog_now c USING (video_id) GROUP BY d.view_date, c.video_language"""
+
+MERGE_LATE_VIEW_REPORTS_SQL = """
+SELECT video_id, view_date, CAST(SUM(views) AS BIGINT) AS views, COUNT(*) AS reports,
+       MAX(received_at) AS last_received_at
+FROM (SELECT DISTINCT report_id, video_id, view_date, views, received_at FROM view_reports
+      WHERE views IS NOT NULL AND views >= 0)
+GROUP BY video_id, view_date"""
+
+ON_TIME_DAILY_VIEWS_CTE = """
+daily AS (
+  SELECT video_id, view_date, CAST(SUM(views) AS BIGINT) AS views, COUNT(*) AS reports
+  FROM (SELECT DISTINCT report_id, video_id, view_date, views FROM view_reports
+        WHERE views IS NOT NULL AND views >= 0
+          AND received_at <= CAST(view_date AS TIMESTAMP) + INTERVAL 72 HOUR)
+  GROUP BY video_id, view_date
+)"""
+
+STREAM_DAILY_VIEWS_SQL = f"WITH {ON_TIME_DAILY_VIEWS_CTE} SELECT * FROM daily"
+
+STREAM_VIDEO_TREND_BUCKETS_SQL = (
+    "WITH " + TREND_BUCKETS_CTE.replace(DAILY_VIEWS_CTE, ON_TIME_DAILY_VIEWS_CTE)
+    + " SELECT video_id, mean_views, count_start, count_end, i_trend, rating FROM rated"
+)
