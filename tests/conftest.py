@@ -51,3 +51,13 @@ def duck001(sf001):
     from tests.oracle import duck
 
     return duck(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(_data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
