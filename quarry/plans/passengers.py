@@ -25,6 +25,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.once import computed_once
 from quarry.operators.metrics import confusion_counts, roc_auc
 from quarry.operators.splits import hash_bucket, label_split
 from quarry.operators.stats import describe
@@ -72,10 +73,10 @@ def _content(lines: DataFrame) -> DataFrame:
 def _typed_fields(valid: DataFrame) -> DataFrame:
     """The 12 typed columns of well-formed lines, built in two projections (split, then
     unquote and type) so the splitting expression runs once per line."""
-    split = valid.select("file_name", "line_no", split_fields(F.col("line")).alias("__fields"))
-    return split.select(
-        "file_name", "line_no",
-        *[typed(unquote(F.get(F.col("__fields"), i)), kind).alias(name) for i, (name, kind) in enumerate(FIELDS)],
+    split = computed_once(valid, ["file_name", "line_no"], {"__fields": split_fields(F.col("line"))})
+    return computed_once(
+        split, ["file_name", "line_no"],
+        {name: typed(unquote(F.get(F.col("__fields"), i)), kind) for i, (name, kind) in enumerate(FIELDS)},
     )
 
 

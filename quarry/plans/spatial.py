@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.geometry import (
     bbox, envelope_ring, polygon_count, rings_valid, to_wkt, vertex_count, wkt_kind, wkt_rings, wkt_structure,
 )
+from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
 from quarry.session import read_table
 from quarry.sources import shapefile
@@ -28,19 +29,20 @@ RADIUS = 2.0
 
 def parse_zones(zones: DataFrame) -> DataFrame:
     """zone_id, zone_name, kind, rings, polygons, vertices; all four NULL for invalid WKT."""
-    staged = zones.select("zone_id", "zone_name", wkt_structure(F.col("wkt")).alias("__st"), "wkt")
-    staged = staged.select("zone_id", "zone_name", "__st", wkt_kind(F.col("__st")).alias("__kind"), "wkt")
-    staged = staged.select(
-        "zone_id", "zone_name", "__st", "__kind",
-        F.when(F.col("__kind").isNotNull(), wkt_rings(F.col("wkt"))).alias("__rings"),
+    keep = ["zone_id", "zone_name"]
+    staged = computed_once(zones, [*keep, "wkt"], {"__st": wkt_structure(F.col("wkt"))})
+    staged = computed_once(staged, [*keep, "wkt", "__st"], {"__kind": wkt_kind(F.col("__st"))})
+    staged = computed_once(
+        staged, [*keep, "__st", "__kind"], {"__rings": F.when(F.col("__kind").isNotNull(), wkt_rings(F.col("wkt")))}
     )
     ok = F.col("__kind").isNotNull() & F.coalesce(rings_valid(F.col("__kind"), F.col("__rings")), F.lit(False))
+    staged = computed_once(staged, [*keep, "__st", "__kind", "__rings"], {"__ok": ok})
     return staged.select(
-        "zone_id", "zone_name",
-        F.when(ok, F.col("__kind")).alias("kind"),
-        F.when(ok, F.col("__rings")).alias("rings"),
-        F.when(ok, polygon_count(F.col("__kind"), F.col("__st"))).alias("polygons"),
-        F.when(ok, vertex_count(F.col("__rings"))).alias("vertices"),
+        *keep,
+        F.when(F.col("__ok"), F.col("__kind")).alias("kind"),
+        F.when(F.col("__ok"), F.col("__rings")).alias("rings"),
+        F.when(F.col("__ok"), polygon_count(F.col("__kind"), F.col("__st"))).alias("polygons"),
+        F.when(F.col("__ok"), vertex_count(F.col("__rings"))).alias("vertices"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.once import computed_once
 from quarry.sources.csv_lines import split_fields, unquote
 
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
@@ -17,13 +18,10 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     Fields are split at commas (double quotes protect commas); text is kept as
     is, an empty or missing field is NULL and fields after the second are ignored.
     """
-    staged = lines.where(F.length("line") > 0).select(
-        "file_name", "line_no", split_fields(F.col("line")).alias("__f")
-    )
-    return staged.select(
-        "file_name", "line_no",
-        unquote(F.get(F.col("__f"), 0)).alias("_c0"),
-        unquote(F.get(F.col("__f"), 1)).alias("_c1"),
+    staged = computed_once(lines.where(F.length("line") > 0), ["file_name", "line_no"], {"__f": split_fields(F.col("line"))})
+    return computed_once(
+        staged, ["file_name", "line_no"],
+        {"_c0": unquote(F.get(F.col("__f"), 0)), "_c1": unquote(F.get(F.col("__f"), 1))},
     )
 
 
@@ -35,8 +33,8 @@ def decimal_coordinate(text) -> F.Column:
 
 
 def decimal_points(scanned: DataFrame) -> DataFrame:
-    return scanned.select(
-        "file_name", "line_no", decimal_coordinate(F.col("_c0")).alias("x"), decimal_coordinate(F.col("_c1")).alias("y")
+    return computed_once(
+        scanned, ["file_name", "line_no"], {"x": decimal_coordinate(F.col("_c0")), "y": decimal_coordinate(F.col("_c1"))}
     )
 
 
