@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators.als import build_als, dense_ids
 from quarry.operators.metrics import abs_error_summary, rmse
 from quarry.operators.splits import hash_bucket
-from quarry.plans.videos import _catalog, _daily, master_table
+from quarry.plans.videos import _catalog, _daily_once, master_table
 from quarry.session import run_dir
 
 FEATURES = ["video_length", "video_language", "video_upload_date", "video_quality"]
@@ -68,7 +68,7 @@ class TrendRecommender:
 
 
 def _recommender(spark: SparkSession, tables_dir: str) -> TrendRecommender:
-    daily = _daily(spark, tables_dir)
+    daily = _daily_once(spark, tables_dir)
     catalog_now = _catalog(spark, tables_dir)
     master = master_table(daily, catalog_now)
     return TrendRecommender(master, daily, catalog_now, run_dir(spark, "video_trend_recommender"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.order_stats import approx_quantiles, exact_order_statistics
 from quarry.operators.stats import describe, filled_counts, null_counts
-from quarry.session import read_table
+from quarry.session import materialized, read_table
 
 LANGUAGES = ["English", "Chinese", "Spanish", "French", "Other"]  # canonical video languages
 QUALITIES = ["240p", "360p", "480p", "720p", "1080p"]  # accepted video qualities
@@ -276,6 +276,11 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_views(read_table(spark, tables_dir, "view_reports"))
 
 
+def _daily_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily views table written once, for jobs that read it several times."""
+    return materialized(spark, _daily(spark, tables_dir), "daily_views")
+
+
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_catalog(read_table(spark, tables_dir, "video_catalog"))
 
@@ -378,7 +383,7 @@ def view_date_bounds(spark: SparkSession, tables_dir: str, span: int = 3) -> Dat
 
 
 def median_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = exact_order_statistics(_daily(spark, tables_dir), "views", [0.5])
+    stats = exact_order_statistics(_daily_once(spark, tables_dir), "views", [0.5])
     return stats.select(F.col("q0").cast("long").alias("median"), "rows")
 
 
@@ -401,23 +406,23 @@ def approx_distinct_videos_per_day(spark: SparkSession, tables_dir: str) -> Data
 
 
 def video_trend_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trend_indicators(_daily(spark, tables_dir)).select(
+    return trend_indicators(_daily_once(spark, tables_dir)).select(
         "video_id", "mean_views", "count_start", "count_end", "i_trend"
     )
 
 
 def video_trend_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trend_buckets(_daily(spark, tables_dir)).select(
+    return trend_buckets(_daily_once(spark, tables_dir)).select(
         "video_id", "mean_views", "count_start", "count_end", "i_trend", "rating"
     )
 
 
 def bucket_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trend_buckets(_daily(spark, tables_dir)).groupBy("rating").agg(F.count(F.lit(1)).alias("videos"))
+    return trend_buckets(_daily_once(spark, tables_dir)).groupBy("rating").agg(F.count(F.lit(1)).alias("videos"))
 
 
 def video_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return master_table(_daily(spark, tables_dir), _catalog(spark, tables_dir))
+    return master_table(_daily_once(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def bucket_drilldown(spark: SparkSession, tables_dir: str, rating: int = HOT) -> DataFrame:
@@ -426,7 +431,7 @@ def bucket_drilldown(spark: SparkSession, tables_dir: str, rating: int = HOT) ->
 
 def video_daily_series(spark: SparkSession, tables_dir: str, video_id: int | None = None) -> DataFrame:
     """One video's daily views in date order; by default the most viewed video."""
-    daily = _daily(spark, tables_dir)
+    daily = _daily_once(spark, tables_dir)
     if video_id is None:
         top = top_by_total(daily, 1).first()
         if top is None:

@@ -36,3 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "quarry", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new run folder and read it back.
+
+    Jobs that run several actions over the same derived table (bounds, a
+    median, then the main aggregate) would otherwise recompute it, and its
+    shuffles, for every action; the written copy also cuts the lineage, so a
+    lost executor costs a re-read rather than a recomputation from raw input.
+    """
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
