@@ -45,6 +45,7 @@ class DailyViewsStore:
         self.applied = os.path.join(root, "applied")
         self.quarantine = os.path.join(root, "quarantine")
         self.late = os.path.join(root, "late")
+        self._applied: set[str] | None = None
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -53,39 +54,48 @@ class DailyViewsStore:
             return None
 
     def applied_batches(self) -> set[str]:
-        log = self._read(self.applied)
-        return set() if log is None else {r["batch"] for r in log.select("batch").distinct().collect()}
+        if self._applied is None:
+            log = self._read(self.applied)
+            self._applied = set() if log is None else {r["batch"] for r in log.select("batch").distinct().collect()}
+        return self._applied
 
     def apply(self, batch: str, reports: DataFrame, on_time_only: bool = False, hours: int = 72) -> bool:
         """Upsert one batch of raw reports; returns False when it was applied before."""
         if batch in self.applied_batches():
             return False
+        reports = reports.persist()
+        try:
+            self._apply(batch, reports, on_time_only, hours)
+        finally:
+            reports.unpersist()
+        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.applied)
+        self._applied.add(batch)
+        return True
+
+    def _apply(self, batch: str, reports: DataFrame, on_time_only: bool, hours: int) -> None:
         batch_path = f"batch={batch}"
         quarantined_reports(reports).write.mode("overwrite").parquet(os.path.join(self.quarantine, batch_path))
         candidates = reports.where(valid_report())
         if on_time_only:
-            reports.where(~on_time(hours=hours)).select("report_id", "video_id", "view_date", "views", "received_at").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(self.late, batch_path))
+            late = reports.where(~on_time(hours=hours)).select("report_id", "video_id", "view_date", "views", "received_at")
+            late.write.mode("overwrite").parquet(os.path.join(self.late, batch_path))
             candidates = candidates.where(on_time(hours=hours))
         candidates = candidates.select("report_id", "video_id", "view_date", "views", "received_at").dropDuplicates(["report_id"])
+        # A re-run of a batch sees the same input, hence the same dates; rows an
+        # interrupted earlier attempt appended are found again by the recompute.
         dates = [r["view_date"] for r in candidates.select("view_date").distinct().collect()]
+        if not dates:
+            return
         counted = self._read(self.counted)
-        if counted is not None and dates:
+        if counted is not None:
             seen = counted.where(F.col("view_date").isin(dates) & (F.col("batch") != batch)).select("report_id")
             candidates = candidates.join(seen, "report_id", "left_anti")
-        if dates:
-            candidates.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("view_date").parquet(self.counted)
-            self._refresh_daily(batch)
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.applied)
-        return True
+        candidates.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("view_date").parquet(self.counted)
+        self._refresh_daily(dates)
 
-    def _refresh_daily(self, batch: str) -> None:
+    def _refresh_daily(self, dates) -> None:
         counted = self.spark.read.parquet(self.counted)
-        touched = [r["view_date"] for r in counted.where(F.col("batch") == batch).select("view_date").distinct().collect()]
-        if not touched:
-            return
-        rows = counted.where(F.col("view_date").isin(touched)).dropDuplicates(["report_id"])
+        rows = counted.where(F.col("view_date").isin(dates)).dropDuplicates(["report_id"])
         daily = rows.groupBy("video_id", "view_date").agg(
             F.sum("views").cast("long").alias("views"),
             F.count(F.lit(1)).alias("reports"),
