@@ -1,6 +1,14 @@
 """Reference SQL (DuckDB dialect) for the ratings jobs, over tables registered as views
 under their own names."""
 
+LATEST_CTE = """
+latest AS (
+  SELECT user_id, video_id, rating, rated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, video_id ORDER BY rated_at DESC) AS rn
+    FROM user_ratings WHERE rating IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
 SPLIT_CTE = """
 latest AS (
   SELECT user_id, video_id, rating, rated_at FROM (
@@ -37,3 +45,19 @@ RESIDUAL_SUMMARY_SQL = f"""WITH {SPLIT_CTE}, e AS (SELECT abs(m.train_mean - w.r
 SELECT COUNT(abs_error) AS n, AVG(abs_error) AS mean,
        CASE WHEN COUNT(abs_error) >= 2 THEN STDDEV_SAMP(abs_error) END AS stddev,
        MIN(abs_error) AS min, MAX(abs_error) AS max FROM e"""
+
+TREND_BUCKET_USER_RATINGS_SQL_TEMPLATE = """WITH {trend_cte}, {latest_cte}
+SELECT r.rating AS trend_rating, COUNT(DISTINCT l.video_id) AS videos, COUNT(*) AS ratings,
+       AVG(l.rating::DOUBLE) AS mean_stars,
+       CASE WHEN COUNT(*) >= 2 THEN STDDEV_SAMP(l.rating::DOUBLE) END AS stddev_stars
+FROM latest l LEFT JOIN rated r USING (video_id)
+GROUP BY r.rating"""
+
+
+def _trend_bucket_user_ratings_sql() -> str:
+    from quarry.plans.videos_sql import TREND_BUCKETS_CTE
+
+    return TREND_BUCKET_USER_RATINGS_SQL_TEMPLATE.format(trend_cte=TREND_BUCKETS_CTE, latest_cte=LATEST_CTE)
+
+
+TREND_BUCKET_USER_RATINGS_SQL = _trend_bucket_user_ratings_sql()

@@ -89,3 +89,36 @@ def als_global_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("mean").alias("mean_abs_error"), F.col("stddev").alias("stddev_abs_error"),
         F.col("min").alias("min_abs_error"), F.col("max").alias("max_abs_error"),
     )
+
+
+def bucket_user_ratings(current_ratings: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Viewers' current star ratings per trend rating: rated videos, ratings, mean and
+    sample stddev of stars. Ratings of videos without daily views form the NULL group.
+
+    Ratings are first reduced per video (map-side), so the join sees one row per
+    video; a video rated by a very active account is no heavier than any other.
+    """
+    per_video = current_ratings.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("s"),
+        F.sum(F.col("rating").cast("double") * F.col("rating").cast("double")).alias("ss"),
+    )
+    joined = per_video.join(buckets.select("video_id", "rating"), "video_id", "left")
+    agg = joined.groupBy(F.col("rating").alias("trend_rating")).agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("n").alias("ratings"), F.sum("s").alias("s"), F.sum("ss").alias("ss")
+    )
+    n = F.col("ratings").cast("double")
+    var = (F.col("ss") - F.col("s") * F.col("s") / n) / (n - 1)
+    return agg.select(
+        "trend_rating", "videos", "ratings", (F.col("s") / n).alias("mean_stars"),
+        F.when(F.col("ratings") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev_stars"),
+    )
+
+
+def trend_bucket_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do viewers rate hot videos differently? Star ratings summarised per trend rating."""
+    from quarry.plans.ratings import latest_ratings
+    from quarry.plans.videos import trend_buckets
+    from quarry.session import read_table
+
+    current = latest_ratings(read_table(spark, tables_dir, "user_ratings"))
+    return bucket_user_ratings(current, trend_buckets(_daily_once(spark, tables_dir)))

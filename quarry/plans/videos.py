@@ -486,3 +486,61 @@ def approx_view_quantiles_by_rating(spark: SparkSession, tables_dir: str) -> Dat
             *[F.col("q")[i].cast("long").alias(name) for i, name in enumerate(["q25", "q50", "q75", "q90"])],
         )
     )
+
+
+# --------------------------------------------------------------------------- report quality
+
+
+def collector_quality(reports: DataFrame, late_hours: int = 72) -> DataFrame:
+    """Per edge collector (NULL is its own group): rows received, distinct reports,
+    re-sent copies, reports with NULL or negative views, and reports that arrived more
+    than ``late_hours`` after the start of their day, with the late share.
+
+    Copies are whole rows, so a report belongs to one collector: rows first reduce
+    to one per (collector, report_id) with their copy count, then to one per collector;
+    both aggregates combine map-side, so a dominant collector is spread over tasks.
+    """
+    start = F.col("view_date").cast("timestamp_ntz")
+    late = F.col("received_at").cast("timestamp_ntz") > F.timestamp_add("HOUR", F.lit(late_hours), start)
+    per_report = reports.groupBy("collector", "report_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first(F.col("views").isNull()).alias("null_views"),
+        F.first(F.col("views") < 0).alias("negative_views"),
+        F.first(late).alias("late"),
+    )
+    out = per_report.groupBy("collector").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("reports"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("resent_copies"),
+        F.sum(F.col("null_views").cast("long")).alias("null_views"),
+        F.sum(F.coalesce(F.col("negative_views"), F.lit(False)).cast("long")).alias("negative_views"),
+        F.sum(F.col("late").cast("long")).alias("late_reports"),
+    )
+    return out.withColumn("late_share", F.col("late_reports") / F.col("reports"))
+
+
+def delay_histogram(reports: DataFrame) -> DataFrame:
+    """Distinct valid reports by whole days between their day and the day they arrived,
+    with views and the cumulative share of reports up to each delay."""
+    distinct_valid = (
+        reports.where(valid_report()).select("report_id", "view_date", "views", "received_at").dropDuplicates(["report_id"])
+    )
+    delay = F.datediff(F.to_date("received_at"), F.col("view_date"))
+    hist = distinct_valid.groupBy(delay.cast("int").alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("views").cast("long").alias("views")
+    )
+    running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hist.select(
+        "delay_days", "reports", "views",
+        (F.sum("reports").over(running) / F.sum("reports").over(Window.partitionBy())).alias("cumulative_share"),
+    )
+
+
+def collector_report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of each edge collector's reports."""
+    return collector_quality(read_table(spark, tables_dir, "view_reports"))
+
+
+def report_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after their day valid reports arrive (one row per delay, a small table)."""
+    return delay_histogram(read_table(spark, tables_dir, "view_reports")).orderBy("delay_days")

@@ -224,3 +224,31 @@ STREAM_VIDEO_TREND_BUCKETS_SQL = (
     "WITH " + TREND_BUCKETS_CTE.replace(DAILY_VIEWS_CTE, ON_TIME_DAILY_VIEWS_CTE)
     + " SELECT video_id, mean_views, count_start, count_end, i_trend, rating FROM rated"
 )
+
+COLLECTOR_REPORT_QUALITY_SQL = """
+WITH per_report AS (
+  SELECT collector, report_id, COUNT(*) AS copies,
+         bool_or(views IS NULL) AS null_views, bool_or(views < 0) AS negative_views,
+         bool_or(received_at > CAST(view_date AS TIMESTAMP) + INTERVAL 72 HOUR) AS late
+  FROM view_reports GROUP BY collector, report_id
+)
+SELECT collector, SUM(copies)::BIGINT AS rows, COUNT(*) AS reports, (SUM(copies) - COUNT(*))::BIGINT AS resent_copies,
+       SUM(CASE WHEN null_views THEN 1 ELSE 0 END)::BIGINT AS null_views,
+       SUM(CASE WHEN negative_views THEN 1 ELSE 0 END)::BIGINT AS negative_views,
+       SUM(CASE WHEN late THEN 1 ELSE 0 END)::BIGINT AS late_reports,
+       SUM(CASE WHEN late THEN 1 ELSE 0 END) / COUNT(*) AS late_share
+FROM per_report GROUP BY collector"""
+
+REPORT_DELAY_HISTOGRAM_SQL = """
+WITH r AS (
+  SELECT DISTINCT report_id, view_date, views, received_at FROM view_reports WHERE views IS NOT NULL AND views >= 0
+),
+h AS (
+  SELECT CAST(date_diff('day', view_date, CAST(received_at AS DATE)) AS INTEGER) AS delay_days,
+         COUNT(*) AS reports, CAST(SUM(views) AS BIGINT) AS views
+  FROM r GROUP BY 1
+)
+SELECT delay_days, reports, views,
+       SUM(reports) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / SUM(reports) OVER ()
+         AS cumulative_share
+FROM h ORDER BY delay_days"""

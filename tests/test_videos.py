@@ -150,3 +150,28 @@ def test_master_table_rating_matches_buckets(spark, sf0001):
     mismatched = master.join(buckets, "video_id").where(F.col("rating") != F.col("bucket_rating")).count()
     assert mismatched == 0
     assert master.count() == daily.count()
+
+
+def test_collector_quality_counts_copies_and_late_reports(spark):
+    rows = [
+        (1, 10, D(2026, 3, 1), "a", 5, T(2026, 3, 2, 1)),
+        (1, 10, D(2026, 3, 1), "a", 5, T(2026, 3, 2, 1)),  # re-sent copy
+        (2, 10, D(2026, 3, 1), "a", None, T(2026, 3, 9, 1)),  # NULL views, late
+        (3, 11, D(2026, 3, 1), None, -1, T(2026, 3, 2, 1)),
+    ]
+    got = {r["collector"]: r for r in videos.collector_quality(spark.createDataFrame(rows, REPORTS)).collect()}
+    a = got["a"]
+    assert (a["rows"], a["reports"], a["resent_copies"], a["null_views"], a["late_reports"]) == (3, 2, 1, 1, 1)
+    assert a["late_share"] == 0.5
+    assert (got[None]["reports"], got[None]["negative_views"]) == (1, 1)
+
+
+def test_delay_histogram_is_cumulative(spark):
+    rows = [
+        (1, 10, D(2026, 3, 1), "a", 5, T(2026, 3, 2, 1)),
+        (2, 10, D(2026, 3, 1), "a", 7, T(2026, 3, 2, 3)),
+        (3, 10, D(2026, 3, 1), "a", 1, T(2026, 3, 5, 1)),
+        (4, 10, D(2026, 3, 1), "a", None, T(2026, 3, 9, 1)),  # invalid: left out
+    ]
+    got = [tuple(r) for r in videos.delay_histogram(spark.createDataFrame(rows, REPORTS)).orderBy("delay_days").collect()]
+    assert got == [(1, 2, 12, 2 / 3), (4, 1, 1, 1.0)]
