@@ -18,24 +18,39 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 256
 
 
+def range_count(df: DataFrame) -> int:
+    """Value ranges to use: at least 256, and four per core of the cluster, so the
+    per-range windows keep every core busy however large the cluster is."""
+    return max(DEFAULT_RANGES, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _split_probabilities(ranges: int) -> list[float]:
+    return [i / ranges for i in range(1, ranges)]
+
+
+def _splits_from(quantiles) -> list[float]:
+    inner = sorted({float(v) for v in (quantiles or []) if v is not None and not math.isnan(v)})
+    return [-math.inf, *inner, math.inf]
+
+
 def _range_splits(df: DataFrame, col: str, ranges: int) -> list[float]:
     """Strictly increasing split points that cut ``col`` into about ``ranges`` ranges."""
-    probs = [i / ranges for i in range(1, ranges)]
+    probs = _split_probabilities(ranges)
     row = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("q")).first()
-    inner = sorted({float(v) for v in (row["q"] or []) if v is not None and not math.isnan(v)})
-    return [-math.inf, *inner, math.inf]
+    return _splits_from(row["q"])
 
 
-def with_range_bucket(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def with_range_bucket(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES, splits: list[float] | None = None) -> DataFrame:
     """Add ``__range``, the index of the value range that holds ``col``."""
-    splits = _range_splits(df, col, ranges)
+    splits = splits or _range_splits(df, col, ranges)
     staged = df.withColumn("__key_d", F.col(col).cast("double"))
     out = Bucketizer(splits=splits, inputCol="__key_d", outputCol="__range").transform(staged)
     return out.drop("__key_d")
 
 
 def running_totals(
-    df: DataFrame, order_col: str, sum_cols: Sequence[str], ranges: int = DEFAULT_RANGES
+    df: DataFrame, order_col: str, sum_cols: Sequence[str], ranges: int | None = None,
+    splits: list[float] | None = None,
 ) -> DataFrame:
     """For rows with distinct, non-NULL ``order_col``, add ``<c>_before``: the sum of
     ``c`` over all rows with a smaller ``order_col``.
@@ -44,7 +59,7 @@ def running_totals(
     total inside it and a window over the (few) range totals gives each range's
     offset, so no single task sees more than one range.
     """
-    bucketed = with_range_bucket(df, order_col, ranges)
+    bucketed = with_range_bucket(df, order_col, ranges or range_count(df), splits)
     totals = bucketed.groupBy("__range").agg(*[F.sum(c).alias(f"__tot_{c}") for c in sum_cols])
     w_off = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -71,14 +86,18 @@ def exact_order_statistics(df: DataFrame, col: str, probabilities: Sequence[floa
     """
     values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    n = counts.agg(F.sum("cnt")).first()[0] or 0
+    stats = counts.agg(
+        F.sum("cnt").alias("n"),
+        F.percentile_approx(F.col("v").cast("double"), _split_probabilities(range_count(df)), 10000).alias("q"),
+    ).first()
+    n = stats["n"] or 0
     spark = df.sparkSession
     if n == 0:
         return spark.range(1).select(
             F.lit(0).cast("long").alias("rows"),
             *[F.lit(None).cast(df.schema[col].dataType).alias(f"q{i}") for i in range(len(probabilities))],
         )
-    ranked = running_totals(counts, "v", ["cnt"])
+    ranked = running_totals(counts, "v", ["cnt"], splits=_splits_from(stats["q"]))
     picks = []
     for i, p in enumerate(probabilities):
         target = max(1, math.ceil(float(p) * n))
