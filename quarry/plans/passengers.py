@@ -94,6 +94,30 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return _content(lines).where(~F.col("line").rlike(RECORD)).select("file_name", "line_no", "line")
 
 
+def run_manifest_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest manifest files into ``out_dir``: typed passengers and quarantined lines,
+    both partitioned by file. Files already ingested are skipped, so a restarted
+    run carries on with the rest; a file interrupted half way is written again
+    whole, because its partitions are overwritten (dynamic partition overwrite)
+    and it is only recorded as ingested after both writes.
+    """
+    spark = lines.sparkSession
+    done_path = os.path.join(out_dir, "ingested_files")
+    try:
+        done = spark.read.parquet(done_path).select("file_name")
+        todo = lines.join(done, "file_name", "left_anti")
+    except Exception:
+        todo = lines
+    files = todo.select("file_name").distinct()
+    for name, df in (("passengers", parse_manifest(todo)), ("quarantine", malformed_lines(todo))):
+        (
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name").parquet(os.path.join(out_dir, name))
+        )
+    files.write.mode("append").parquet(done_path)
+    return spark.read.parquet(os.path.join(out_dir, "passengers"))
+
+
 def feature_frame(passengers: DataFrame) -> DataFrame:
     """Label and the seven model inputs; rows with any of them NULL or NaN dropped."""
     keep = F.lit(True)

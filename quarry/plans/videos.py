@@ -156,6 +156,44 @@ def with_features(daily: DataFrame, catalog_now: DataFrame) -> DataFrame:
     )
 
 
+REPORT_SCHEMA = (
+    "report_id bigint, video_id bigint, view_date date, collector string, views bigint, received_at timestamp_ntz"
+)
+CATALOG_SCHEMA = (
+    "video_id bigint, title string, video_length int, video_language string, video_upload_date date, "
+    "video_quality string, updated_at timestamp_ntz"
+)
+
+
+def run_view_report_ingest(spark: SparkSession, reports_path: str, out_dir: str) -> DataFrame:
+    """Read reports with their declared schema, write the quarantine and the daily views
+    table partitioned by view_date as new versions under ``out_dir``.
+
+    Every run recomputes from the reports and commits a complete new version, so a
+    run that stops half way leaves the previous version current and its re-run
+    counts each report exactly once.
+    """
+    from quarry.sources.versioned import VersionedTable
+
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(reports_path)
+    VersionedTable(spark, f"{out_dir}/quarantine").commit(quarantined_reports(reports))
+    return VersionedTable(spark, f"{out_dir}/daily_views").commit(daily_views(reports), ["view_date"])
+
+
+def run_catalog_upsert(spark: SparkSession, new_versions: DataFrame, out_dir: str) -> DataFrame:
+    """Merge new raw catalog rows into the kept raw-latest table (latest updated_at per
+    video wins), then write the current canonical catalog and its quarantine.
+    Returns the current catalog."""
+    from quarry.sources.versioned import VersionedTable
+
+    raw = VersionedTable(spark, f"{out_dir}/catalog_latest_raw")
+    kept = raw.current()
+    merged = latest_versions(new_versions if kept is None else kept.unionByName(new_versions))
+    stored = raw.commit(merged)
+    VersionedTable(spark, f"{out_dir}/catalog_quarantine").commit(quarantined_catalog_values(stored))
+    return VersionedTable(spark, f"{out_dir}/catalog").commit(current_catalog(stored))
+
+
 # --------------------------------------------------------------------------- trend buckets
 
 
