@@ -30,7 +30,7 @@ from quarry.operators.metrics import confusion_counts, roc_auc
 from quarry.operators.splits import hash_bucket, label_split
 from quarry.operators.stats import describe
 from quarry.session import read_table
-from quarry.sources.csv_lines import record_pattern, split_fields, typed, unquote
+from quarry.sources.csv_lines import fits, record_pattern, split_fields, typed, unquote
 
 HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"  # manifest header
 
@@ -70,28 +70,39 @@ def _content(lines: DataFrame) -> DataFrame:
     return lines.where((line != HEADER) & (F.length(line) > 0))
 
 
-def _typed_fields(valid: DataFrame) -> DataFrame:
-    """The 12 typed columns of well-formed lines, built in two projections (split, then
-    unquote and type) so the splitting expression runs once per line."""
-    split = computed_once(valid, ["file_name", "line_no"], {"__fields": split_fields(F.col("line"))})
-    return computed_once(
-        split, ["file_name", "line_no"],
-        {name: typed(unquote(F.get(F.col("__fields"), i)), kind) for i, (name, kind) in enumerate(FIELDS)},
+def _checked(lines: DataFrame) -> DataFrame:
+    """Every record line with its 12 typed fields and ``__ok``.
+
+    A line is well formed when one regular expression accepts it (12 fields, no
+    open quote, every numeric field empty or a plain number) and every numeric
+    field fits its type. The split, unquoting and typing run once per line, in
+    generator steps that later filters cannot be pushed below.
+    """
+    content = _content(lines)
+    split = computed_once(
+        content, ["file_name", "line_no", "line"],
+        {"__shape_ok": F.col("line").rlike(RECORD), "__fields": split_fields(F.col("line"))},
+    )
+    texts = computed_once(
+        split, ["file_name", "line_no", "line", "__shape_ok"],
+        {f"__t{i}": unquote(F.get(F.col("__fields"), i)) for i in range(len(FIELDS))},
     )
+    values = {name: typed(F.col(f"__t{i}"), kind) for i, (name, kind) in enumerate(FIELDS)}
+    ok = F.col("__shape_ok")
+    for i, (name, kind) in enumerate(FIELDS):
+        if kind != "string":
+            ok = ok & fits(F.col(f"__t{i}"), values[name])
+    return computed_once(texts, ["file_name", "line_no", "line"], {**values, "__ok": F.coalesce(ok, F.lit(False))})
 
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
-    """Typed passengers: file_name, line_no and the 12 manifest columns; malformed lines left out.
-
-    A line is well formed when one regular expression accepts it: 12 fields,
-    no open quote, and every numeric field empty or a plain number of its type.
-    """
-    return _typed_fields(_content(lines).where(F.col("line").rlike(RECORD)))
+    """Typed passengers: file_name, line_no and the 12 manifest columns; malformed lines left out."""
+    return _checked(lines).where(F.col("__ok")).select("file_name", "line_no", *[n for n, _ in FIELDS])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: malformed lines with file_name, line_no and the raw text."""
-    return _content(lines).where(~F.col("line").rlike(RECORD)).select("file_name", "line_no", "line")
+    return _checked(lines).where(~F.col("__ok")).select("file_name", "line_no", "line")
 
 
 def run_manifest_ingest(lines: DataFrame, out_dir: str) -> DataFrame:

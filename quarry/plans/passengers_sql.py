@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the passenger jobs, over tables registered as
 views under their own names."""
 
-_INT = r'[+-]?[0-9]{1,9}'
-_BIG = r'[+-]?[0-9]{1,18}'
+_INT = r'[+-]?[0-9]+'
+_BIG = r'[+-]?[0-9]+'
 _DEC = r'[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)'
 _TXT = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 
@@ -31,8 +31,8 @@ split AS (
   SELECT file_name, line_no, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS f
   FROM content WHERE regexp_full_match(line, '{_LINE}')
 ),
-passengers AS (
-  SELECT file_name, line_no,
+typed AS (
+  SELECT file_name, line_no, f,
          TRY_CAST({_field(1)} AS BIGINT) AS PassengerId, TRY_CAST({_field(2)} AS INTEGER) AS Survived,
          TRY_CAST({_field(3)} AS INTEGER) AS Pclass, {_field(4)} AS Name, {_field(5)} AS Sex,
          TRY_CAST({_field(6)} AS DOUBLE) AS Age, TRY_CAST({_field(7)} AS INTEGER) AS SibSp,
@@ -40,6 +40,14 @@ passengers AS (
          {_field(11)} AS Cabin, {_field(12)} AS Embarked
   FROM split
 ),
+fitted AS (
+  SELECT * EXCLUDE (f) FROM typed
+  WHERE ({_field(1)} IS NULL OR PassengerId IS NOT NULL) AND ({_field(2)} IS NULL OR Survived IS NOT NULL)
+    AND ({_field(3)} IS NULL OR Pclass IS NOT NULL) AND ({_field(6)} IS NULL OR Age IS NOT NULL)
+    AND ({_field(7)} IS NULL OR SibSp IS NOT NULL) AND ({_field(8)} IS NULL OR Parch IS NOT NULL)
+    AND ({_field(10)} IS NULL OR Fare IS NOT NULL)
+),
+passengers AS (SELECT * FROM fitted),
 frame AS (
   SELECT file_name, line_no, PassengerId, Survived AS label, Pclass, Sex, Age, SibSp, Parch, Fare, Embarked
   FROM passengers

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.geometry import (
-    bbox, envelope_ring, polygon_count, rings_valid, to_wkt, vertex_count, wkt_kind, wkt_rings, wkt_structure,
+    bbox, envelope_ring, polygon_count, rings_valid, to_wkt, vertex_count, wkt_keyword_ok, wkt_kind, wkt_rings,
+    wkt_structure,
 )
 from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
@@ -31,7 +32,8 @@ def parse_zones(zones: DataFrame) -> DataFrame:
     """zone_id, zone_name, kind, rings, polygons, vertices; all four NULL for invalid WKT."""
     keep = ["zone_id", "zone_name"]
     staged = computed_once(zones, [*keep, "wkt"], {"__st": wkt_structure(F.col("wkt"))})
-    staged = computed_once(staged, [*keep, "wkt", "__st"], {"__kind": wkt_kind(F.col("__st"))})
+    kind = F.when(wkt_keyword_ok(F.col("wkt")), wkt_kind(F.col("__st")))
+    staged = computed_once(staged, [*keep, "wkt", "__st"], {"__kind": kind})
     staged = computed_once(
         staged, [*keep, "__st", "__kind"], {"__rings": F.when(F.col("__kind").isNotNull(), wkt_rings(F.col("wkt")))}
     )

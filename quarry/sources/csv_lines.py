@@ -40,8 +40,8 @@ def unquote(field: Column) -> Column:
 
 
 NUMBER_TEXT = {
-    "int": r"[+-]?[0-9]{1,9}",
-    "bigint": r"[+-]?[0-9]{1,18}",
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
 }
 
@@ -61,7 +61,12 @@ def record_pattern(kinds: list[str]) -> str:
 
 
 def typed(text: Column, kind: str) -> Column:
-    """A field text (already unquoted and validated) as ``kind``."""
+    """A field text (already unquoted and validated) as ``kind``; NULL when it does not fit."""
     if kind in NUMBER_TEXT:
         return text.try_cast(kind)
     return text
+
+
+def fits(text: Column, value: Column) -> Column:
+    """False when a non-empty numeric text did not convert (out of range for its type)."""
+    return text.isNull() | value.isNotNull()

@@ -115,3 +115,15 @@ def test_logistic_fit_beats_chance(spark, sf001):
     scored = P.survival_logistic_fit(spark, sf001)
     auc = roc_auc(scored, "probability", "label").first()["auc"]
     assert auc > 0.75
+
+
+def test_numbers_must_fit_their_type(spark):
+    texts = [
+        HEADER,
+        '1000000000,1,1,"A, B",male,22,0,0,T,7.25,,S',  # ten digits that fit an int column are fine
+        '2,1,1,"A, B",male,22,3000000000,0,T,7.25,,S',  # SibSp beyond int range
+        '99999999999999999999,1,1,"A, B",male,22,0,0,T,7.25,,S',  # PassengerId beyond bigint range
+    ]
+    df = lines_df(spark, texts)
+    assert [r["PassengerId"] for r in P.parse_manifest(df).collect()] == [1000000000]
+    assert sorted(r["line_no"] for r in P.malformed_lines(df).collect()) == [3, 4]

@@ -235,3 +235,9 @@ def test_sql_over_named_views(spark, sf0001):
     out = spatial.sql_over_named_views(spark, sf0001, "SELECT COUNT(*) AS n, SUM(CASE WHEN st_distance(0, 0, 3, 4) = 5 THEN 1 ELSE 0 END) AS ok FROM zones")
     row = out.first()
     assert row["n"] == row["ok"] and row["n"] > 0
+
+
+def test_keyword_must_be_whole(spark):
+    rows = [(1, "x", "POLY GON ((0 0, 0 1, 1 1, 0 0))"), (2, "x", "POLYGON((0 0, 0 1, 1 1, 0 0))")]
+    got = {r["zone_id"]: r["kind"] for r in spatial.parse_zones(zones_df(spark, rows)).collect()}
+    assert got == {1: None, 2: "POLYGON"}
