@@ -20,6 +20,7 @@ re-run, because the recompute reads whatever the batch already appended.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -125,8 +126,13 @@ def merge_in_arrival_order(reports: DataFrame, root: str) -> DataFrame:
     store = DailyViewsStore(spark, root)
     arrival = F.to_date("received_at")
     days = [r["d"] for r in reports.select(arrival.alias("d")).distinct().orderBy("d").collect()]
+    received = F.col("received_at").cast("timestamp_ntz")
     for day in days:
-        store.apply(day.isoformat(), reports.where(arrival == F.lit(day)))
+        # A range on the raw column reaches the Parquet reader, whose row-group
+        # statistics skip the parts of an arrival-ordered table outside the day.
+        start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+        end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        store.apply(day.isoformat(), reports.where((received >= start) & (received < end)))
     return store.daily_views()
 
 

@@ -20,7 +20,7 @@ from quarry.plans.passengers import FIELDS, malformed_lines, parse_manifest
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 8) -> DataFrame:
     passengers = os.path.join(out_dir, "passengers")
     quarantine = os.path.join(out_dir, "quarantine")
 

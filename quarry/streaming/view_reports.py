@@ -26,7 +26,7 @@ REPORT_SCHEMA = (
 )
 
 
-def _run(spark: SparkSession, source: str, out_dir: str, on_batch, files_per_batch: int = 1) -> None:
+def _run(spark: SparkSession, source: str, out_dir: str, on_batch, files_per_batch: int = 8) -> None:
     stream = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -37,18 +37,23 @@ def _run(spark: SparkSession, source: str, out_dir: str, on_batch, files_per_bat
     query.awaitTermination()
 
 
-def stream_daily_views(spark: SparkSession, source: str, out_dir: str, late_hours: int = 72) -> DataFrame:
-    """Run the stream over every file now in ``source``; return the daily totals table."""
+def stream_daily_views(
+    spark: SparkSession, source: str, out_dir: str, late_hours: int = 72, files_per_batch: int = 8
+) -> DataFrame:
+    """Run the stream over every file now in ``source`` (``files_per_batch`` files per
+    micro-batch, oldest first); return the daily totals table."""
     store = DailyViewsStore(spark, os.path.join(out_dir, "store"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.apply(str(batch_id), batch, on_time_only=True, hours=late_hours)
 
-    _run(spark, source, out_dir, on_batch)
+    _run(spark, source, out_dir, on_batch, files_per_batch)
     return store.daily_views().select("video_id", "view_date", "views", "reports")
 
 
-def stream_trend_buckets(spark: SparkSession, source: str, out_dir: str, late_hours: int = 72) -> DataFrame:
+def stream_trend_buckets(
+    spark: SparkSession, source: str, out_dir: str, late_hours: int = 72, files_per_batch: int = 8
+) -> DataFrame:
     """As :func:`stream_daily_views`, and after every micro-batch the ratings table
     (``out_dir``/ratings) is rewritten from the current daily totals."""
     store = DailyViewsStore(spark, os.path.join(out_dir, "store"))
@@ -60,5 +65,5 @@ def stream_trend_buckets(spark: SparkSession, source: str, out_dir: str, late_ho
         buckets = trend_buckets(daily).select("video_id", "mean_views", "count_start", "count_end", "i_trend", "rating")
         buckets.withColumn("as_of_batch", F.lit(batch_id)).write.mode("overwrite").parquet(ratings)
 
-    _run(spark, source, out_dir, on_batch)
+    _run(spark, source, out_dir, on_batch, files_per_batch)
     return spark.read.parquet(ratings).drop("as_of_batch")

@@ -52,7 +52,7 @@ def test_stream_equals_on_time_batch_ingest(spark, sf0001, scratch):
         reports.where(F.to_date("received_at") == F.lit(day)).coalesce(1).write.parquet(os.path.join(source, f"part-{i:05d}"))
     rest = reports.where(F.to_date("received_at") > F.lit(days[5]))
     rest.coalesce(1).write.parquet(os.path.join(source, "part-00006"))
-    got = stream_daily_views(spark, os.path.join(source, "part-*"), os.path.join(scratch, "out"))
+    got = stream_daily_views(spark, os.path.join(source, "part-*"), os.path.join(scratch, "out"), files_per_batch=2)
     expected = videos.daily_views(reports.where(on_time()))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
