@@ -127,3 +127,16 @@ def test_numbers_must_fit_their_type(spark):
     df = lines_df(spark, texts)
     assert [r["PassengerId"] for r in P.parse_manifest(df).collect()] == [1000000000]
     assert sorted(r["line_no"] for r in P.malformed_lines(df).collect()) == [3, 4]
+
+
+def test_survival_job_writes_outputs_and_predicts_held_out_rows(spark, sf001, scratch):
+    import os
+
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    confusion = {(r["label"], r["prediction"]): r["count"] for r in P.train_survival_model(lines, scratch, ([20], [0.01], [0.0])).collect()}
+    assert set(confusion) == {(0, 0), (0, 1), (1, 0), (1, 1)}
+    test_rows = P._model_rows(P._frame(spark, sf001)).where(F.col("split") == "test").count()
+    assert sum(confusion.values()) == test_rows
+    assert (confusion[(0, 0)] + confusion[(1, 1)]) / test_rows >= 0.70
+    for name in ("quarantine", "passengers", "cv_metrics", "model", "test_predictions"):
+        assert os.path.exists(os.path.join(scratch, name))

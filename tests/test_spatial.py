@@ -241,3 +241,111 @@ def test_keyword_must_be_whole(spark):
     rows = [(1, "x", "POLY GON ((0 0, 0 1, 1 1, 0 0))"), (2, "x", "POLYGON((0 0, 0 1, 1 1, 0 0))")]
     got = {r["zone_id"]: r["kind"] for r in spatial.parse_zones(zones_df(spark, rows)).collect()}
     assert got == {1: None, 2: "POLYGON"}
+
+
+def _parse_wkt_reference(text):
+    """Independent recursive-descent reading of the accepted WKT grammar: returns
+    (kind, rings, polygons) or None."""
+    import re
+
+    if text is None:
+        return None
+    s = text.strip().upper()
+    m = re.match(r"(MULTIPOLYGON|POLYGON|POINT)\s*(?=\()", s)
+    if not m:
+        return None
+    kind, pos = m.group(1), m.end()
+    number = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
+
+    def ws(i):
+        while i < len(s) and s[i].isspace():
+            i += 1
+        return i
+
+    def expect(i, ch):
+        i = ws(i)
+        if i >= len(s) or s[i] != ch:
+            raise ValueError
+        return i + 1
+
+    def position(i):
+        i = ws(i)
+        a = number.match(s, i)
+        if not a:
+            raise ValueError
+        j = a.end()
+        if j >= len(s) or not s[j].isspace():
+            raise ValueError
+        b = number.match(s, ws(j))
+        if not b:
+            raise ValueError
+        return (float(a.group()), float(b.group())), b.end()
+
+    def ring(i):
+        i = expect(i, "(")
+        pts = []
+        while True:
+            p, i = position(i)
+            pts.append(p)
+            i = ws(i)
+            if i < len(s) and s[i] == ",":
+                i += 1
+                continue
+            return pts, expect(i, ")")
+
+    def polygon(i):
+        i = expect(i, "(")
+        rings = []
+        while True:
+            r, i = ring(i)
+            rings.append(r)
+            i = ws(i)
+            if i < len(s) and s[i] == ",":
+                i += 1
+                continue
+            return rings, expect(i, ")")
+
+    try:
+        if kind == "POINT":
+            i = expect(pos, "(")
+            p, i = position(i)
+            i = expect(i, ")")
+            rings, polys = [[p]], 0
+        elif kind == "POLYGON":
+            rings, i = polygon(pos)
+            polys = 1
+        else:
+            i = expect(pos, "(")
+            rings, polys = [], 0
+            while True:
+                r, i = polygon(i)
+                rings += r
+                polys += 1
+                i = ws(i)
+                if i < len(s) and s[i] == ",":
+                    i += 1
+                    continue
+                i = expect(i, ")")
+                break
+        if ws(i) != len(s):
+            return None
+    except ValueError:
+        return None
+    if kind != "POINT" and any(len(r) < 4 or r[0] != r[-1] for r in rings):
+        return None
+    return kind, rings, polys
+
+
+def test_parse_zone_wkt_matches_independent_parser(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        zones = spark.read.parquet(f"{folder}/zone_wkt.parquet")
+        got = {r["zone_id"]: r for r in spatial.parse_zones(zones).collect()}
+        for z in zones.collect():
+            want = _parse_wkt_reference(z["wkt"])
+            g = got[z["zone_id"]]
+            if want is None:
+                assert g["kind"] is None, z["wkt"][:80]
+            else:
+                kind, rings, polys = want
+                assert (g["kind"], g["polygons"], g["vertices"]) == (kind, polys, sum(len(r) for r in rings))
+                assert [[(p["x"], p["y"]) for p in r] for r in g["rings"]] == rings
