@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _stack(df_one_row: DataFrame, rows: list[list[Column]], names: list[str]) -> DataFrame:
@@ -102,5 +101,3 @@ def frequency(df: DataFrame, keys: Sequence[str], count_name: str = "count") ->
     """Rows per distinct key combination; NULL forms its own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
 
-
-LONG = T.LongType()

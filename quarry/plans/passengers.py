@@ -14,13 +14,12 @@ from __future__ import annotations
 import os
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -265,16 +264,6 @@ def classifier_pipeline() -> tuple[Pipeline, LogisticRegression]:
     return Pipeline(stages=[CategoryEncoder(), scaler, lr]), lr
 
 
-def param_grid(lr: LogisticRegression, max_iter=MAX_ITER, reg_param=REG_PARAM, elastic_net=ELASTIC_NET):
-    return (
-        ParamGridBuilder()
-        .addGrid(lr.maxIter, list(max_iter))
-        .addGrid(lr.regParam, list(reg_param))
-        .addGrid(lr.elasticNetParam, list(elastic_net))
-        .build()
-    )
-
-
 def _model_rows(frame: DataFrame) -> DataFrame:
     split = label_split(frame, ["PassengerId"])
     return split.withColumn("label_d", F.col("label").cast("double")).withColumn(

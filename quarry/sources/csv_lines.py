@@ -16,14 +16,6 @@ UNQUOTED = r'[^,"]*'
 FIELD = f"(?:{QUOTED}|{UNQUOTED})"
 FIELD_TOKEN = f'(?:^|,)({QUOTED}|{UNQUOTED})'
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-
-
-def has_fields(line: Column, n: int) -> Column:
-    """True when ``line`` is exactly ``n`` well-formed fields (no open quote, no stray quote)."""
-    pattern = f"^{FIELD}" + (f"(?:,{FIELD}){{{n - 1}}}" if n > 1 else "") + "$"
-    return line.rlike(pattern)
 
 
 def split_fields(line: Column) -> Column:

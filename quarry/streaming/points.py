@@ -14,7 +14,6 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators.grid_join import contains_join, default_cell_size, polygon_index
 from quarry.plans.spatial import parse_zones, zone_polygons
