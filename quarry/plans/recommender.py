@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.als import build_als, dense_ids
-from quarry.operators.metrics import abs_error_summary, rmse
 from quarry.operators.splits import hash_bucket
 from quarry.plans.videos import _catalog, _daily_once, master_table
 from quarry.session import run_dir
@@ -82,12 +81,15 @@ def video_trend_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_global_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and absolute-residual summary of the global factorisation on held-out video-days."""
     scored = _recommender(spark, tables_dir).scored_test()
-    err = rmse(scored, "rating", "prediction")
-    res = abs_error_summary(scored, "rating", "prediction")
-    return err.join(res, how="inner").select(
-        F.col("rows").cast("long").alias("rows"), "rmse",
-        F.col("mean").alias("mean_abs_error"), F.col("stddev").alias("stddev_abs_error"),
-        F.col("min").alias("min_abs_error"), F.col("max").alias("max_abs_error"),
+    d = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    e = F.abs(d)
+    return scored.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(d * d)).alias("rmse"),
+        F.avg(e).alias("mean_abs_error"),
+        F.when(F.count(e) >= 2, F.stddev_samp(e)).alias("stddev_abs_error"),
+        F.min(e).alias("min_abs_error"),
+        F.max(e).alias("max_abs_error"),
     )
 
 

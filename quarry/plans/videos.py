@@ -287,10 +287,15 @@ def master_table(daily: DataFrame, catalog_now: DataFrame, span: int = 3, hot: f
 
 
 def segment_shares(master: DataFrame, by: str, rating: int = HOT) -> DataFrame:
-    """Rows of one rating per value of ``by`` and their share of that rating's rows."""
-    seg = master.where(F.col("rating") == rating).groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy()
-    return seg.select(by, "rows", (F.col("rows") / F.sum("rows").over(w)).alias("share"))
+    """Rows of one rating per value of ``by`` and their share of that rating's rows.
+
+    The total is a global scalar, so the shares need neither a join nor a window
+    that gathers every group in one task.
+    """
+    rows = master.where(F.col("rating") == rating)
+    seg = rows.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
+    total = seg.agg(F.sum("rows")).first()[0] or 0
+    return seg.select(by, "rows", (F.col("rows") / F.lit(total).cast("double")).alias("share"))
 
 
 def video_totals(daily: DataFrame) -> DataFrame:
@@ -559,7 +564,8 @@ def collector_quality(reports: DataFrame, late_hours: int = 72) -> DataFrame:
 
 def delay_histogram(reports: DataFrame) -> DataFrame:
     """Distinct valid reports by whole days between their day and the day they arrived,
-    with views and the cumulative share of reports up to each delay."""
+    with views and the cumulative share of reports up to each delay. The histogram
+    has one row per delay in days, so its running share is a window over a small table."""
     distinct_valid = (
         reports.where(valid_report()).select("report_id", "view_date", "views", "received_at").dropDuplicates(["report_id"])
     )
