@@ -16,7 +16,6 @@ import os
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.once import computed_once
-from quarry.operators.metrics import confusion_counts, roc_auc
+from quarry.operators.metrics import confusion_counts, roc_auc, roc_auc_by
 from quarry.operators.splits import hash_bucket, label_split
 from quarry.operators.stats import describe
 from quarry.session import read_table
@@ -282,16 +281,40 @@ def _fold_data(train: DataFrame, fold: int, partitions: int):
     return fit_vec, held_vec
 
 
-def cross_validate(train: DataFrame, grid_values=None, parallelism: int = 8):
+def _held_out_aucs(held_vec: DataFrame, models) -> list[float]:
+    """Exact held-out AUC of every fitted model in one job.
+
+    Each held-out row is scored by every model (the margin, which orders rows as
+    the probability does), one row per (row, model): the replication is the grid
+    size, not a pairing of data rows. AUCs come from one grouped computation.
+    """
+    settings = F.array(*[
+        F.struct(
+            F.lit(i).alias("setting"),
+            F.array(*[F.lit(float(c)) for c in m.coefficients.toArray()]).cast("array<double>").alias("w"),
+            F.lit(float(m.intercept)).alias("b"),
+        )
+        for i, m in enumerate(models)
+    ])
+    rows = held_vec.select(vector_to_array("features").alias("f"), "label_d", F.explode(settings).alias("m"))
+    margin = F.col("m.b") + F.aggregate(
+        F.zip_with(F.col("f"), F.col("m.w"), lambda a, w: a * w), F.lit(0.0), lambda acc, x: acc + x
+    )
+    scored = rows.select(F.col("m.setting").alias("setting"), margin.alias("score"), F.col("label_d").alias("label"))
+    got = {r["setting"]: r["auc"] for r in roc_auc_by(scored, ["setting"], "score", "label").collect()}
+    return [got.get(i) if got.get(i) is not None else 0.5 for i in range(len(models))]
+
+
+def cross_validate(train: DataFrame, grid_values=None, parallelism: int | None = None):
     """3-fold cross-validation (fold = bucket mod 3) over the grid.
 
     For each fold the category encoder is fit on the other two folds only, and
-    every setting's logistic regression is fit on those rows and scored on the
-    held-out fold; fits run ``parallelism`` at a time, as CrossValidator's own
-    parallelism does, but the encoding is fit once per fold rather than once per
-    setting. AUC is exact (numBins=0: every distinct score is a threshold; ties
-    count half). The first setting with the greatest mean AUC wins and is refit
-    on all training rows with all stages.
+    every setting's logistic regression is fit on those rows, ``parallelism`` at a
+    time (as CrossValidator's own parallelism does, but with the encoding fit once
+    per fold rather than once per setting). All of a fold's models are then scored
+    on its held-out rows together and their exact AUCs (every distinct score a
+    threshold, ties half) computed in one job. The first setting with the greatest
+    mean AUC wins and is refit on all training rows with all stages.
 
     Returns (PipelineModel of the best setting, DataFrame of every setting's mean AUC).
     """
@@ -299,30 +322,31 @@ def cross_validate(train: DataFrame, grid_values=None, parallelism: int = 8):
 
     max_iter, reg_param, elastic_net = grid_values or (MAX_ITER, REG_PARAM, ELASTIC_NET)
     settings = [(int(m), float(r), float(e)) for m in max_iter for r in reg_param for e in elastic_net]
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label_d", metricName="areaUnderROC", numBins=0
-    )
+    # Each fit runs many small jobs; twice as many concurrent fits as cores hides their latency.
+    parallelism = parallelism or min(32, max(8, 2 * train.sparkSession.sparkContext.defaultParallelism))
     rows = train.count()
     partitions = max(1, min(train.sparkSession.sparkContext.defaultParallelism, rows // 500_000 + 1))
     folds = [_fold_data(train, f, partitions) for f in range(3)]
+    fold_aucs = []
     try:
         for fit_vec, held_vec in folds:
             fit_vec.count()
             held_vec.count()
 
-        def run(job):
-            (fit_vec, held_vec), (m, r, e) = job
+        def fit(job):
+            fit_vec, (m, r, e) = job
             lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=m, regParam=r, elasticNetParam=e)
-            return evaluator.evaluate(lr.fit(fit_vec).transform(held_vec))
+            return lr.fit(fit_vec)
 
-        jobs = [(folds[f], st) for st in settings for f in range(3)]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            aucs = list(pool.map(run, jobs))
+            for fit_vec, held_vec in folds:
+                models = list(pool.map(fit, [(fit_vec, st) for st in settings]))
+                fold_aucs.append(_held_out_aucs(held_vec, models))
     finally:
         for fit_vec, held_vec in folds:
             fit_vec.unpersist()
             held_vec.unpersist()
-    means = [sum(aucs[3 * i: 3 * i + 3]) / 3.0 for i in range(len(settings))]
+    means = [sum(f[i] for f in fold_aucs) / 3.0 for i in range(len(settings))]
     best = max(range(len(means)), key=lambda i: (means[i], -i))
     m, r, e = settings[best]
     pipeline, lr = classifier_pipeline()
@@ -345,7 +369,7 @@ def scored(model, rows: DataFrame) -> DataFrame:
 
 
 def train_survival_model(
-    lines: DataFrame, out_dir: str, grid_values=None, parallelism: int = 8
+    lines: DataFrame, out_dir: str, grid_values=None, parallelism: int | None = None
 ) -> DataFrame:
     """The whole job: ingest (with quarantine), split, tune, refit, score and report.
 

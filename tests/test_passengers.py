@@ -140,3 +140,15 @@ def test_survival_job_writes_outputs_and_predicts_held_out_rows(spark, sf001, sc
     assert (confusion[(0, 0)] + confusion[(1, 1)]) / test_rows >= 0.70
     for name in ("quarantine", "passengers", "cv_metrics", "model", "test_predictions"):
         assert os.path.exists(os.path.join(scratch, name))
+
+
+def test_grouped_auc_matches_single_auc(spark):
+    from quarry.operators.metrics import roc_auc_by
+
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.randint(0, 9)), rnd.randint(0, 1)) for g in range(3) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g int, score double, label int")
+    grouped = {r["g"]: r["auc"] for r in roc_auc_by(df, ["g"], "score", "label").collect()}
+    for g in range(3):
+        single = roc_auc(df.where(F.col("g") == g), "score", "label").first()["auc"]
+        assert abs(grouped[g] - single) < 1e-12
