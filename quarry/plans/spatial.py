@@ -18,7 +18,7 @@ from quarry.functions.geometry import (
 )
 from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
-from quarry.session import read_table
+from quarry.session import materialized, read_table
 from quarry.sources import shapefile
 from quarry.sources.points import decimal_points, located_points, scan_lines
 
@@ -162,6 +162,12 @@ def _points(spark, tables_dir):
     return points_of(_lines(spark, tables_dir))
 
 
+def _points_once(spark, tables_dir):
+    """Parsed points written once, for jobs that read them several times (both sides
+    of a self-join plus the hot-cell count)."""
+    return materialized(spark, _points(spark, tables_dir), "points")
+
+
 def scan_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_lines(_lines(spark, tables_dir))
 
@@ -175,11 +181,11 @@ def point_csv_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_csv_distance_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_pairs(_points(spark, tables_dir))
+    return point_pairs(_points_once(spark, tables_dir))
 
 
 def point_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbor_counts(_points(spark, tables_dir))
+    return neighbor_counts(_points_once(spark, tables_dir))
 
 
 def parse_zone_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +193,7 @@ def parse_zone_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_point_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zone_containment(read_table(spark, tables_dir, "zone_wkt"), _points(spark, tables_dir))
+    return zone_containment(read_table(spark, tables_dir, "zone_wkt"), _points_once(spark, tables_dir))
 
 
 def zone_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,14 +202,14 @@ def zone_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are counted per zone before the join back to the zone list.
     """
     zones = read_table(spark, tables_dir, "zone_wkt")
-    counts = zone_containment(zones, _points(spark, tables_dir)).groupBy("zone_id").agg(F.count(F.lit(1)).alias("points"))
+    counts = zone_containment(zones, _points_once(spark, tables_dir)).groupBy("zone_id").agg(F.count(F.lit(1)).alias("points"))
     return zones.select("zone_id", "zone_name").join(counts, "zone_id", "left").select(
         "zone_id", "zone_name", F.coalesce(F.col("points"), F.lit(0)).cast("long").alias("points")
     )
 
 
 def points_outside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = _points(spark, tables_dir)
+    points = _points_once(spark, tables_dir)
     inside = zone_containment(read_table(spark, tables_dir, "zone_wkt"), points).select("file_name", "line_no")
     return points.join(inside, ["file_name", "line_no"], "left_anti")
 
@@ -237,7 +243,7 @@ def shapefile_point_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_points_near_sites(spark: SparkSession, tables_dir: str, radius: float = RADIUS) -> DataFrame:
     sites = shape_points(shape_records(read_table(spark, tables_dir, "shape_files")))
-    pairs = distance_join(_points(spark, tables_dir), sites, ["file_name", "line_no"], ["file_name", "record_number"], radius)
+    pairs = distance_join(_points_once(spark, tables_dir), sites, ["file_name", "line_no"], ["file_name", "record_number"], radius)
     return pairs.select(
         F.col("l_file_name").alias("file_name"), F.col("l_line_no").alias("line_no"),
         F.col("r_file_name").alias("site_file"), F.col("r_record_number").alias("site_record"), "distance",

@@ -36,7 +36,7 @@ def stream_zone_assignment(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         cast = decimal_points(scan_lines(batch))
         points = located_points(cast)
-        rows = contains_join(polygons, points, ["zone_id"], ["file_name", "line_no"], cell)
+        rows = contains_join(polygons, points, ["zone_id"], ["file_name", "line_no"], cell, materialize=False)
         rows.select("zone_id", "file_name", "line_no", "x", "y").write.mode("overwrite").parquet(
             os.path.join(assigned, f"batch={batch_id}")
         )
