@@ -349,3 +349,11 @@ def test_parse_zone_wkt_matches_independent_parser(spark, sf001, odd_dir):
                 kind, rings, polys = want
                 assert (g["kind"], g["polygons"], g["vertices"]) == (kind, polys, sum(len(r) for r in rings))
                 assert [[(p["x"], p["y"]) for p in r] for r in g["rings"]] == rings
+
+
+def test_shapefile_slices_decode_like_whole_files(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/shape_files.parquet")
+    cols = ["file_name", "record_number", "shape_type", "kind", "rings"]
+    whole = sorted(tuple(r) for r in shapefile.records(shapefile.decode(files)).select(*cols).collect())
+    sliced = sorted(tuple(r) for r in shapefile.records(shapefile.decode(files, slice_bytes=500)).select(*cols).collect())
+    assert whole == sliced and len(whole) > 100
