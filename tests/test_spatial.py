@@ -357,3 +357,54 @@ def test_shapefile_slices_decode_like_whole_files(spark, sf001):
     whole = sorted(tuple(r) for r in shapefile.records(shapefile.decode(files)).select(*cols).collect())
     sliced = sorted(tuple(r) for r in shapefile.records(shapefile.decode(files, slice_bytes=500)).select(*cols).collect())
     assert whole == sliced and len(whole) > 100
+
+
+def _inside_numpy(rings, xs, ys):
+    """Even-odd containment of many points in one polygon, boundary excluded, vectorised."""
+    import numpy as np
+
+    inside = np.zeros(len(xs), dtype=bool)
+    boundary = np.zeros(len(xs), dtype=bool)
+    for ring in rings:
+        pts = np.array([(p["x"], p["y"]) for p in ring], dtype=float)
+        x1, y1 = pts[:, 0][None, :], pts[:, 1][None, :]
+        x2, y2 = np.roll(pts[:, 0], -1)[None, :], np.roll(pts[:, 1], -1)[None, :]
+        px, py = xs[:, None], ys[:, None]
+        cross = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
+        on = (cross == 0) & (px >= np.minimum(x1, x2)) & (px <= np.maximum(x1, x2)) & (py >= np.minimum(y1, y2)) & (py <= np.maximum(y1, y2))
+        boundary |= on.any(axis=1)
+        crosses = ((y1 > py) != (y2 > py)) & (cross * (y2 - y1) > 0)
+        inside ^= (crosses.sum(axis=1) % 2).astype(bool)
+    return inside & ~boundary
+
+
+def test_zone_containment_on_real_tables_equals_brute_force(spark, sf001):
+    import numpy as np
+
+    zones = spatial.parse_zones(spark.read.parquet(f"{sf001}/zone_wkt.parquet")).where("kind in ('POLYGON', 'MULTIPOLYGON')").collect()
+    pts = spatial.points_of(spark.read.parquet(f"{sf001}/point_lines.parquet")).collect()
+    xs = np.array([p["x"] for p in pts])
+    ys = np.array([p["y"] for p in pts])
+    want = set()
+    for z in zones:
+        for i in np.nonzero(_inside_numpy(z["rings"], xs, ys))[0]:
+            want.add((z["zone_id"], pts[i]["file_name"], pts[i]["line_no"]))
+    got = {(r["zone_id"], r["file_name"], r["line_no"]) for r in spatial.zone_point_containment(spark, sf001).collect()}
+    assert got == want and len(want) > 50
+
+
+def test_shapefile_containment_on_real_tables_equals_brute_force(spark, sf001):
+    import numpy as np
+
+    recs = spatial.shape_records(spark.read.parquet(f"{sf001}/shape_files.parquet")).cache()
+    polys = recs.where("folder = 'polygons' and kind = 'POLYGON'").collect()
+    pts = spatial.shape_points(recs).collect()
+    xs = np.array([p["x"] for p in pts])
+    ys = np.array([p["y"] for p in pts])
+    want = set()
+    for poly in polys:
+        for i in np.nonzero(_inside_numpy(poly["rings"], xs, ys))[0]:
+            want.add((poly["file_name"], poly["record_number"], pts[i]["file_name"], pts[i]["record_number"]))
+    got = {tuple(r)[:4] for r in spatial.shapefile_containment(recs).collect()}
+    recs.unpersist()
+    assert got == want and len(want) > 20
