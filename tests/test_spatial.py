@@ -408,3 +408,39 @@ def test_shapefile_containment_on_real_tables_equals_brute_force(spark, sf001):
     got = {tuple(r)[:4] for r in spatial.shapefile_containment(recs).collect()}
     recs.unpersist()
     assert got == want and len(want) > 20
+
+
+def test_shapefile_wkt_round_trip(spark, sf001):
+    recs = spatial.shape_records(spark.read.parquet(f"{sf001}/shape_files.parquet")).where("kind is not null")
+    exported = recs.select(
+        (F.col("record_number") + F.when(F.col("folder") == "points", F.lit(10**6)).otherwise(F.lit(0))).cast("long").alias("zone_id"),
+        F.lit("x").alias("zone_name"), to_wkt(F.col("kind"), F.col("rings")).alias("wkt"), F.col("rings").alias("orig"),
+        F.col("file_name"),
+    )
+    for name in [r[0] for r in exported.select("file_name").distinct().collect()]:
+        part = exported.where(F.col("file_name") == name)
+        back = {r["zone_id"]: r["rings"] for r in spatial.parse_zones(part.select("zone_id", "zone_name", "wkt")).collect()}
+        for r in part.select("zone_id", "orig").collect():
+            assert back[r["zone_id"]] == r["orig"]
+
+
+def test_zone_envelopes_equal_brute_force(spark, sf001):
+    parsed = {r["zone_id"]: r["rings"] for r in spatial.parse_zone_wkt(spark, sf001).collect()}
+    for r in spatial.zone_envelopes(spark, sf001).collect():
+        rings = parsed[r["zone_id"]]
+        if rings is None:
+            assert r["envelope"] is None
+            continue
+        xs = [p["x"] for ring in rings for p in ring]
+        ys = [p["y"] for ring in rings for p in ring]
+        assert (r["min_x"], r["min_y"], r["max_x"], r["max_y"]) == (min(xs), min(ys), max(xs), max(ys))
+
+
+def test_points_are_inside_or_outside_never_both(spark, sf001):
+    inside = {(r["file_name"], r["line_no"]) for r in spatial.zone_point_containment(spark, sf001).collect()}
+    outside = {(r["file_name"], r["line_no"]) for r in spatial.points_outside_zones(spark, sf001).collect()}
+    every = {(r["file_name"], r["line_no"]) for r in spatial.points_of(spark.read.parquet(f"{sf001}/point_lines.parquet")).collect()}
+    assert not inside & outside and inside | outside == every
+    counts = {r["zone_id"]: r["points"] for r in spatial.zone_point_counts(spark, sf001).collect()}
+    assert sum(counts.values()) == spatial.zone_point_containment(spark, sf001).count()
+    assert len(counts) == spark.read.parquet(f"{sf001}/zone_wkt.parquet").count()

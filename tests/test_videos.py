@@ -175,3 +175,26 @@ def test_delay_histogram_is_cumulative(spark):
     ]
     got = [tuple(r) for r in videos.delay_histogram(spark.createDataFrame(rows, REPORTS)).orderBy("delay_days").collect()]
     assert got == [(1, 2, 12, 2 / 3), (4, 1, 1, 1.0)]
+
+
+def test_approximate_queries_are_within_their_bounds(spark, sf001, duck001):
+    import bisect
+    import math
+
+    row = videos.approx_median_daily_views(spark, sf001).first()
+    from quarry.plans.videos_sql import DAILY_VIEWS_SQL
+
+    values = sorted(r[2] for r in duck001.execute(DAILY_VIEWS_SQL).fetchall())
+    n = len(values)
+    assert row["rows"] == n
+    first = bisect.bisect_left(values, row["median_approx"]) + 1
+    last = bisect.bisect_right(values, row["median_approx"])
+    assert first <= last and first - 0.01 * n <= math.ceil(n / 2) <= last + 0.01 * n
+    exact = dict(
+        (d, (v, c)) for d, v, c in duck001.execute(
+            "SELECT view_date, COUNT(DISTINCT video_id), COUNT(*) FROM view_reports GROUP BY view_date"
+        ).fetchall()
+    )
+    for r in videos.approx_distinct_videos_per_day(spark, sf001).collect():
+        v, c = exact[r["view_date"]]
+        assert abs(r["videos_approx"] - v) <= 0.05 * v and r["reports"] == c
