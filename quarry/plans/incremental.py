@@ -130,8 +130,8 @@ def merge_in_arrival_order(reports: DataFrame, root: str) -> DataFrame:
     for day in days:
         # A range on the raw column reaches the Parquet reader, whose row-group
         # statistics skip the parts of an arrival-ordered table outside the day.
-        start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-        end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
         store.apply(day.isoformat(), reports.where((received >= start) & (received < end)))
     return store.daily_views()
 
