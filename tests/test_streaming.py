@@ -71,3 +71,23 @@ def test_manifest_stream_ingests_each_file_once(spark, scratch):
     got = sorted(r["PassengerId"] for r in stream_manifest(spark, os.path.join(source, "part-*"), out).collect())
     assert got == [1, 2]
     assert [r["line"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad"]
+
+
+def test_zone_assignment_stream_restart_assigns_each_line_once(spark, scratch):
+    from quarry.streaming.points import stream_zone_assignment
+
+    zones = spark.createDataFrame(
+        [(1, "square", "POLYGON ((0 0, 0 10, 10 10, 10 0, 0 0))"), (2, "right", "POLYGON ((5 0, 5 10, 20 10, 20 0, 5 0))")],
+        "zone_id bigint, zone_name string, wkt string",
+    )
+    schema = "file_name string, line_no bigint, line string"
+    source = os.path.join(scratch, "source")
+    out = os.path.join(scratch, "out")
+    _write(spark, [("p.csv", 1, "1,1"), ("p.csv", 2, "6,5"), ("p.csv", 3, "bad")], schema, os.path.join(source, "part-00000"))
+    first = sorted(tuple(r) for r in stream_zone_assignment(spark, zones, os.path.join(source, "part-*"), out).collect())
+    assert first == [(1, "p.csv", 1, 1.0, 1.0), (1, "p.csv", 2, 6.0, 5.0), (2, "p.csv", 2, 6.0, 5.0)]
+    _write(spark, [("p.csv", 4, "15,5"), ("p.csv", 5, "5,5")], schema, os.path.join(source, "part-00001"))
+    second = sorted(tuple(r) for r in stream_zone_assignment(spark, zones, os.path.join(source, "part-*"), out).collect())
+    assert second == sorted(first + [(1, "p.csv", 5, 5.0, 5.0), (2, "p.csv", 4, 15.0, 5.0)])
+    rejected = [r["line"] for r in spark.read.parquet(os.path.join(out, "rejected")).collect()]
+    assert rejected == ["bad"]
