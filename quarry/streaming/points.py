@@ -24,7 +24,7 @@ ASSIGNED_SCHEMA = "zone_id bigint, file_name string, line_no bigint, x double, y
 
 
 def stream_zone_assignment(
-    spark: SparkSession, zones: DataFrame, source: str, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession, zones: DataFrame, source: str, out_dir: str, files_per_batch: int = 8
 ) -> DataFrame:
     assigned = os.path.join(out_dir, "assigned")
     rejected = os.path.join(out_dir, "rejected")
