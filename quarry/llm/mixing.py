@@ -54,7 +54,8 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
         ((share * F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
          / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))).alias("level"),
     )  # the level that holds if exactly the sources before this one are capped
-    settled = F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything)
+    fits = F.col("level") * F.col("weight") <= F.col("cap")
+    settled = F.min(F.when(fits, F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]  # the first that fits
     target = F.least("cap", F.coalesce(settled * F.col("weight"), F.col("cap")))
     return leveled.select("source", "source_size", target.alias("target"))
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quarry.llm.mixing import mix, mixed_copies
+from quarry.llm.mixing import mix, mixed_copies, source_targets
 
 
 def plain_targets(sizes, share=1.5, most=2.0):
@@ -48,6 +48,14 @@ def test_targets_and_copies(spark, seed):
     assert again["taken"].tolist() == got.sort_values("doc_id")["taken"].tolist()
 
 
+def test_targets_of_many_sources(spark):
+    rng = random.Random(9)
+    sizes = {f"s{i}": int(rng.paretovariate(0.7) * 10) for i in range(40)} | {None: 55}
+    df = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+    got = {r.source: r.target for r in source_targets(df).collect()}
+    assert got == {s: pytest.approx(t) for s, t in plain_targets(sizes).items()}
+
+
 def test_mix_repeats_rows(spark):
     df = table(spark, 3, 200)
     copies = {r.doc_id: r.copies for r in mixed_copies(df).collect()}
