@@ -30,9 +30,8 @@ def distinct_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes and more that occur elsewhere; those with nothing left go."""
-    left = suffix_dedup.without_repeats(docs)
-    text = F.decode("kept", "UTF-8")
-    return left.filter(F.length("kept") > 0).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = suffix_dedup.without_repeats(docs, readable=True).filter("kept != ''")
+    return left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(*docs.columns)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -250,12 +250,14 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 
 def without_repeats(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_limit: int = GROUP_LIMIT
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, group_limit: int = GROUP_LIMIT,
+    readable: bool = False,
 ) -> DataFrame:
     """All rows and columns of ``df``, with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     ``kept`` holds the UTF-8 bytes of the text without every byte that a ``length``-byte
     string covers which also starts anywhere else, in the same text or another.
+    With ``readable`` it is text, without the characters that a cut has split.
     Matches are judged on the input and never cross documents. Null counts as
     empty. Repeated rows are copies of each other. Input columns with the names of
     results are replaced.
@@ -284,7 +286,7 @@ def without_repeats(
     spans = seen.join(repeated, ["anchor", "string"]).select("doc", F.struct((at + F.col("first")).alias("begin"), (at + F.col("last") + length).alias("end")).alias("span"))
     found = docs.join(spans.groupBy("doc").agg(F.collect_set("span").alias("spans")), "doc", "left")
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.select(*others).dtypes)
-    schema = f"{schema}{', ' if schema else ''}n_bytes long, n_removed long, n_spans long, kept binary"
+    schema = f"{schema}{', ' if schema else ''}n_bytes long, n_removed long, n_spans long, kept {'string' if readable else 'binary'}"
     names = [*others, "n_bytes", "n_removed", "n_spans", "kept"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +296,8 @@ def without_repeats(
             cuts = [cut(t, [(s["begin"], s["end"]) for s in spans or []]) for t, spans in zip(texts, lists, strict=True)]
             sizes = np.array([len(t) for t in texts], np.int64)
             left = np.array([len(k) for k, _ in cuts], np.int64)
-            made = [pa.array(sizes), pa.array(sizes - left), pa.array([r for _, r in cuts], pa.int64()), pa.array([k for k, _ in cuts], pa.binary())]
+            kept = pa.array([k.decode("utf-8", "ignore") if readable else k for k, _ in cuts], pa.string() if readable else pa.binary())
+            made = [pa.array(sizes), pa.array(sizes - left), pa.array([r for _, r in cuts], pa.int64()), kept]
             yield pa.RecordBatch.from_arrays([*batch.columns[2:-1], *made], names=names)
 
     return found.mapInArrow(run, schema)

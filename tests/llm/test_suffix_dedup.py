@@ -61,6 +61,12 @@ def test_removed_bytes_equal_brute_force(spark, group_limit):
     assert got == dict(enumerate(expected))
 
 
+def test_readable_text_has_whole_characters(spark):
+    passage = "".join(chr(0xE0 + i % 31) for i in range(110))  # two bytes each; ñ and ű end in the same byte
+    df = spark.createDataFrame([(1, "ñ" + passage[:100] + "x"), (2, "ű" + passage[:100] + "y")], "doc_id long, text string")
+    assert sorted(r.kept for r in without_repeats(df, readable=True).collect()) == ["x", "y"]
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(str(i) for i in range(100))
     df = spark.createDataFrame([(1, text), (1, text), (None, "x" * 150)], "doc_id long, text string")
