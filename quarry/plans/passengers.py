@@ -326,7 +326,7 @@ def cross_validate(train: DataFrame, grid_values=None, parallelism: int | None =
     # Each fit runs many small jobs; twice as many concurrent fits as cores hides their latency.
     parallelism = parallelism or min(32, max(8, 2 * train.sparkSession.sparkContext.defaultParallelism))
     rows = train.count()
-    partitions = max(1, min(train.sparkSession.sparkContext.defaultParallelism, rows // 500_000 + 1))
+    partitions = rows // 500_000 + 1
     folds = [_fold_data(train, f, partitions) for f in range(3)]
     fold_aucs = []
     try:

@@ -8,6 +8,9 @@ settings (rank 10, five iterations, regularisation 0.01), and the held-out
 predictions are averaged per video. Videos are ranked by that average and
 labelled Hot (rounded 3), Stable and popular (rounded 2) or Everything else.
 Videos without a scored test row or with any missing feature drop out.
+
+``run_trend_recommender`` is the whole job. It writes every table it makes under
+one output folder.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators.als import build_als, dense_ids
 from quarry.operators.splits import hash_bucket
-from quarry.plans.videos import _catalog, _daily_once, master_table
-from quarry.session import run_dir
+from quarry.plans.videos import current_catalog, daily_views, master_table
+from quarry.session import materialized, read_table, run_dir
 
 FEATURES = ["video_length", "video_language", "video_upload_date", "video_quality"]
+EVERYTHING_ELSE = "Everything  else"  # with two spaces, as readers of the ranking expect it
 
 
 class TrendRecommender:
@@ -49,38 +53,25 @@ class TrendRecommender:
         )
         return out.select("user_id", "video_id", "view_date", F.col("rating").cast("int").alias("rating"), "prediction")
 
-    def ranking(self) -> DataFrame:
+    def ranking(self, scored: DataFrame) -> DataFrame:
         """Videos by mean held-out prediction (a distributed sort), ties by video_id."""
-        pred = self.scored_test().groupBy("video_id").agg(F.avg("prediction").alias("avg_prediction"))
+        pred = scored.groupBy("video_id").agg(F.avg("prediction").alias("mean_prediction"))
         views = self.daily.groupBy("video_id").agg(F.avg(F.col("views").cast("double")).alias("mean_views"))
         feats = self.catalog_now.select("video_id", *FEATURES)
         joined = feats.join(pred, "video_id").join(views, "video_id")
         complete = joined.na.drop()
-        rounded = F.bround(F.col("avg_prediction"), 0)
+        rounded = F.bround(F.col("mean_prediction"), 0)
         labelled = complete.withColumn(
             "bucket",
-            F.when(rounded == 3, F.lit("Hot")).when(rounded == 2, F.lit("Stable and popular")).otherwise(F.lit("Everything else")),
+            F.when(rounded == 3, F.lit("Hot")).when(rounded == 2, F.lit("Stable and popular")).otherwise(F.lit(EVERYTHING_ELSE)),
         )
-        return labelled.select("video_id", *FEATURES, "avg_prediction", "mean_views", "bucket").orderBy(
-            F.col("avg_prediction").desc(), F.col("video_id").asc()
+        return labelled.select("video_id", *FEATURES, "mean_prediction", "mean_views", "bucket").orderBy(
+            F.col("mean_prediction").desc(), F.col("video_id").asc()
         )
 
 
-def _recommender(spark: SparkSession, tables_dir: str) -> TrendRecommender:
-    daily = _daily_once(spark, tables_dir)
-    catalog_now = _catalog(spark, tables_dir)
-    master = master_table(daily, catalog_now)
-    return TrendRecommender(master, daily, catalog_now, run_dir(spark, "video_trend_recommender"))
-
-
-def video_trend_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranked, labelled videos from the global single-user factorisation."""
-    return _recommender(spark, tables_dir).ranking()
-
-
-def als_global_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE and absolute-residual summary of the global factorisation on held-out video-days."""
-    scored = _recommender(spark, tables_dir).scored_test()
+def error_metrics(scored: DataFrame) -> DataFrame:
+    """One row: number of predictions, RMSE and a summary of absolute errors."""
     d = F.col("prediction").cast("double") - F.col("rating").cast("double")
     e = F.abs(d)
     return scored.agg(
@@ -93,6 +84,48 @@ def als_global_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_trend_recommender(
+    reports: DataFrame, catalog: DataFrame, out_dir: str, span: int = 3, hot: float = 0.5, stable: float = 1.25
+) -> dict[str, DataFrame]:
+    """Rate, fit, evaluate and rank from raw reports and catalog rows.
+
+    Writes ``daily``, ``catalog``, ``master`` (partitioned by rating), ``buckets``,
+    ``predictions``, ``metrics`` and ``ranking`` under ``out_dir`` and returns them as read
+    back. Each is computed once; later steps read the written table.
+    """
+    spark = reports.sparkSession
+
+    def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").partitionBy(*by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    out = {"daily": stored(daily_views(reports), "daily"), "catalog": stored(current_catalog(catalog), "catalog")}
+    out["master"] = stored(master_table(out["daily"], out["catalog"], span, hot, stable), "master", "rating")
+    out["buckets"] = stored(out["master"].select("video_id", "rating").distinct(), "buckets")
+    fitted = TrendRecommender(out["master"], out["daily"], out["catalog"], out_dir)
+    out["predictions"] = stored(fitted.scored_test(), "predictions")
+    out["metrics"] = stored(error_metrics(out["predictions"]), "metrics")
+    ranking = fitted.ranking(out["predictions"])
+    out["ranking"] = stored(ranking, "ranking").orderBy(F.col("mean_prediction").desc(), "video_id")
+    return out
+
+
+def _run(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    reports, catalog = (read_table(spark, tables_dir, name) for name in ("view_reports", "video_catalog"))
+    return run_trend_recommender(reports, catalog, run_dir(spark, "video_trend_recommender"))
+
+
+def video_trend_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked, labelled videos from the global single-user factorisation."""
+    return _run(spark, tables_dir)["ranking"]
+
+
+def als_global_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE and absolute-residual summary of the global factorisation on held-out video-days."""
+    return _run(spark, tables_dir)["metrics"]
+
+
 def bucket_user_ratings(current_ratings: DataFrame, buckets: DataFrame) -> DataFrame:
     """Viewers' current star ratings per trend rating: rated videos, ratings, mean and
     sample stddev of stars. Ratings of videos without daily views form the NULL group.
@@ -120,7 +153,6 @@ def trend_bucket_user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     """Do viewers rate hot videos differently? Star ratings summarised per trend rating."""
     from quarry.plans.ratings import latest_ratings
     from quarry.plans.videos import trend_buckets
-    from quarry.session import read_table
 
     current = latest_ratings(read_table(spark, tables_dir, "user_ratings"))
-    return bucket_user_ratings(current, trend_buckets(_daily_once(spark, tables_dir)))
+    return bucket_user_ratings(current, trend_buckets(materialized(spark, daily_views(read_table(spark, tables_dir, "view_reports")), "daily_views")))

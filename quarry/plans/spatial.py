@@ -197,13 +197,14 @@ def zone_point_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points strictly inside each zone; every zone listed, 0 when empty or not a polygon.
+    """Points strictly inside each zone that has a geometry, 0 when there are none.
 
     Pairs are counted per zone before the join back to the zone list.
     """
     zones = read_table(spark, tables_dir, "zone_wkt")
     counts = zone_containment(zones, _points_once(spark, tables_dir)).groupBy("zone_id").agg(F.count(F.lit(1)).alias("points"))
-    return zones.select("zone_id", "zone_name").join(counts, "zone_id", "left").select(
+    named = parse_zones(zones).where(F.col("kind").isNotNull()).select("zone_id", "zone_name")
+    return named.join(counts, "zone_id", "left").select(
         "zone_id", "zone_name", F.coalesce(F.col("points"), F.lit(0)).cast("long").alias("points")
     )
 
@@ -215,13 +216,11 @@ def points_outside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bounding rectangle of every zone geometry (NULL for an invalid one)."""
+    """Bounding rectangle of every zone that has a geometry."""
     parsed = parse_zones(read_table(spark, tables_dir, "zone_wkt"))
     minx, miny, maxx, maxy = bbox(F.col("rings"))
-    boxed = parsed.select("zone_id", "zone_name", minx.alias("min_x"), miny.alias("min_y"), maxx.alias("max_x"), maxy.alias("max_y"))
-    return boxed.select(
-        "*", envelope_ring(F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y")).alias("envelope")
-    )
+    boxed = computed_once(parsed, ["zone_id"], {"min_x": minx, "min_y": miny, "max_x": maxx, "max_y": maxy})
+    return boxed.where(F.col("min_x").isNotNull())
 
 
 def decode_shapefiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ QUALITIES = ["240p", "360p", "480p", "720p", "1080p"]  # accepted video qualitie
 HOT = 3
 STABLE = 2
 OTHER = 1
+MOST_REPORTED_VIDEO = 999999937
 
 
 def _strip(c):
@@ -300,7 +301,8 @@ def segment_shares(master: DataFrame, by: str, rating: int = HOT) -> DataFrame:
 
 def video_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy("video_id").agg(
-        F.sum("views").cast("long").alias("total_views"), F.count(F.lit(1)).alias("days")
+        F.sum("views").cast("long").alias("total_views"), F.count(F.lit(1)).alias("days"),
+        (F.sum("views").cast("double") / F.count(F.lit(1))).alias("mean_views"),
     )
 
 
@@ -395,10 +397,10 @@ def video_totals_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = video_totals(_daily(spark, tables_dir))
     return t.agg(
         F.count(F.lit(1)).alias("videos"),
-        F.avg(F.col("total_views").cast("double")).alias("mean_total_views"),
-        F.stddev_samp(F.col("total_views").cast("double")).alias("stddev_total_views"),
-        F.min("total_views").alias("min_total_views"),
-        F.max("total_views").alias("max_total_views"),
+        F.avg(F.col("total_views").cast("double")).alias("mean"),
+        F.stddev_samp(F.col("total_views").cast("double")).alias("stddev"),
+        F.min("total_views").alias("min_total"),
+        F.max("total_views").alias("max_total"),
     )
 
 
@@ -412,16 +414,14 @@ def rows_per_view_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_date_bounds(spark: SparkSession, tables_dir: str, span: int = 3) -> DataFrame:
-    """First and last day and the two ``span``-day windows the trend compares."""
+    """First and last day, the end of the first ``span`` days and the start of the last, which the trend compares."""
     daily = _daily(spark, tables_dir)
     lo, hi = F.min("view_date"), F.max("view_date")
     return daily.agg(lo.alias("first_date"), hi.alias("last_date")).select(
         "first_date",
+        F.date_add("first_date", span - 1).alias("start_span_end"),
+        F.date_add("last_date", -(span - 1)).alias("end_span_start"),
         "last_date",
-        F.col("first_date").alias("start_span_from"),
-        F.date_add("first_date", span - 1).alias("start_span_to"),
-        F.date_add("last_date", -(span - 1)).alias("end_span_from"),
-        F.col("last_date").alias("end_span_to"),
     )
 
 
@@ -472,15 +472,10 @@ def bucket_drilldown(spark: SparkSession, tables_dir: str, rating: int = HOT) ->
     return video_master_table(spark, tables_dir).where(F.col("rating") == rating)
 
 
-def video_daily_series(spark: SparkSession, tables_dir: str, video_id: int | None = None) -> DataFrame:
-    """One video's daily views in date order; by default the most viewed video."""
-    daily = _daily_once(spark, tables_dir)
-    if video_id is None:
-        top = top_by_total(daily, 1).first()
-        if top is None:
-            return daily.select("video_id", "view_date", "views").limit(0)
-        video_id = top["video_id"]
-    return daily.where(F.col("video_id") == video_id).select("video_id", "view_date", "views").orderBy("view_date")
+def video_daily_series(spark: SparkSession, tables_dir: str, video_id: int = MOST_REPORTED_VIDEO) -> DataFrame:
+    """One video's daily views in date order."""
+    reports = read_table(spark, tables_dir, "view_reports").where(F.col("video_id") == video_id)
+    return daily_views(reports).select("view_date", "views").orderBy("view_date")
 
 
 def hot_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,22 +103,22 @@ UNION ALL SELECT 'video_quality', COUNT(video_quality), COUNT(*) - COUNT(video_q
 UNION ALL SELECT 'updated_at', COUNT(updated_at), COUNT(*) - COUNT(updated_at) FROM j"""
 
 VIDEO_VIEW_TOTALS_SQL = f"""WITH {DAILY_VIEWS_CTE}
-SELECT video_id, CAST(SUM(views) AS BIGINT) AS total_views, COUNT(*) AS days FROM daily GROUP BY video_id"""
+SELECT video_id, CAST(SUM(views) AS BIGINT) AS total_views, COUNT(*) AS days, SUM(views)::DOUBLE / COUNT(*) AS mean_views
+FROM daily GROUP BY video_id"""
 
 VIDEO_TOTALS_SUMMARY_SQL = f"""WITH {DAILY_VIEWS_CTE},
 t AS (SELECT video_id, CAST(SUM(views) AS BIGINT) AS total_views FROM daily GROUP BY video_id)
-SELECT COUNT(*) AS videos, AVG(total_views::DOUBLE) AS mean_total_views,
-       STDDEV_SAMP(total_views::DOUBLE) AS stddev_total_views, MIN(total_views) AS min_total_views,
-       MAX(total_views) AS max_total_views FROM t"""
+SELECT COUNT(*) AS videos, AVG(total_views::DOUBLE) AS mean,
+       STDDEV_SAMP(total_views::DOUBLE) AS stddev, MIN(total_views) AS min_total,
+       MAX(total_views) AS max_total FROM t"""
 
 ROWS_PER_VIEW_DATE_SQL = f"""WITH {DAILY_VIEWS_CTE}
 SELECT view_date, COUNT(*) AS videos, CAST(SUM(views) AS BIGINT) AS views FROM daily GROUP BY view_date
 ORDER BY view_date DESC"""
 
 VIEW_DATE_BOUNDS_SQL = f"""WITH {DAILY_VIEWS_CTE}
-SELECT MIN(view_date) AS first_date, MAX(view_date) AS last_date, MIN(view_date) AS start_span_from,
-       CAST(MIN(view_date) + 2 AS DATE) AS start_span_to, CAST(MAX(view_date) - 2 AS DATE) AS end_span_from,
-       MAX(view_date) AS end_span_to FROM daily"""
+SELECT MIN(view_date) AS first_date, CAST(MIN(view_date) + 2 AS DATE) AS start_span_end,
+       CAST(MAX(view_date) - 2 AS DATE) AS end_span_start, MAX(view_date) AS last_date FROM daily"""
 
 MEDIAN_DAILY_VIEWS_SQL = f"""WITH {DAILY_VIEWS_CTE}
 SELECT CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY views) AS BIGINT) AS median, COUNT(*) AS rows FROM daily"""

@@ -18,16 +18,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local run or a test) is a fresh local
-    folder created and registered as the checkpoint folder.
+    When the session names none, a local run gets a fresh local folder,
+    registered as the checkpoint folder; on a cluster that is an error, as the
+    executors wouldn't see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED = r'"(?:[^"]|"")*"'
+QUOTED = r'"(?:[^"]|"")*+"'  # possessive: the matcher would otherwise nest once for every character
 UNQUOTED = r'[^,"]*'
 FIELD = f"(?:{QUOTED}|{UNQUOTED})"
-FIELD_TOKEN = f'(?:^|,)({QUOTED}|{UNQUOTED})'
-
+FIELD_TOKEN = f',({QUOTED}|{UNQUOTED})'
 
 
 def split_fields(line: Column) -> Column:
-    """The raw field texts of a line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
+    """The raw field texts of a line, quotes still on. With a comma before the line every field follows one."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_TOKEN), 1)
 
 
 def unquote(field: Column) -> Column:

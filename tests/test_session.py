@@ -7,7 +7,7 @@ from quarry.session import materialized, run_dir, shared_dir
 
 def test_shared_folder_comes_from_the_session(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert configured and shared_dir(spark) in configured.replace("file:", "")
+    assert configured and shared_dir(spark) == configured
 
 
 def test_run_folders_are_unique_and_materialized_reads_back(spark):

@@ -426,11 +426,10 @@ def test_shapefile_wkt_round_trip(spark, sf001):
 
 def test_zone_envelopes_equal_brute_force(spark, sf001):
     parsed = {r["zone_id"]: r["rings"] for r in spatial.parse_zone_wkt(spark, sf001).collect()}
-    for r in spatial.zone_envelopes(spark, sf001).collect():
+    got = spatial.zone_envelopes(spark, sf001).collect()
+    assert {r["zone_id"] for r in got} == {zone for zone, rings in parsed.items() if rings is not None}
+    for r in got:
         rings = parsed[r["zone_id"]]
-        if rings is None:
-            assert r["envelope"] is None
-            continue
         xs = [p["x"] for ring in rings for p in ring]
         ys = [p["y"] for ring in rings for p in ring]
         assert (r["min_x"], r["min_y"], r["max_x"], r["max_y"]) == (min(xs), min(ys), max(xs), max(ys))
@@ -443,4 +442,4 @@ def test_points_are_inside_or_outside_never_both(spark, sf001):
     assert not inside & outside and inside | outside == every
     counts = {r["zone_id"]: r["points"] for r in spatial.zone_point_counts(spark, sf001).collect()}
     assert sum(counts.values()) == spatial.zone_point_containment(spark, sf001).count()
-    assert len(counts) == spark.read.parquet(f"{sf001}/zone_wkt.parquet").count()
+    assert set(counts) == {r["zone_id"] for r in spatial.parse_zone_wkt(spark, sf001).collect() if r["rings"] is not None}
