@@ -127,8 +127,9 @@ def read_file(path: str) -> Iterator[tuple[object, np.ndarray]]:
 class WordEncoder:
     """Token ids of texts from a tokenizer that never joins text across white space.
 
-    Words are encoded once and then looked up; ASCII words are lowered first if
-    the tokenizer lowers them anyway.
+    Words are encoded once and then looked up. ASCII words are lowered first if
+    the tokenizer lowers them anyway, and a full stop or comma after letters is set
+    apart if the tokenizer does so too.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -139,22 +140,30 @@ class WordEncoder:
         self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("Aa") == "aa"
         if self.ids("a b \n\tc") != self.ids("a") + self.ids("b") + self.ids("c"):
             raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
+        self.parts = all(self.ids(f"{w}{mark}") == self.ids(w) + self.ids(mark) for w in ("a", "the", "zqx") for mark in ".,")
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def plain(self, word: str) -> tuple[str, ...]:
+        """Parts of ``word`` that give its ids one after another and that other words share."""
+        if not word.isascii():
+            return (word,)
+        low = word.lower() if self.lowers else word
+        return (low[:-1], low[-1]) if self.parts and low[-1:] in (".", ",") and low[:-1].isalpha() else (low,)
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [SPACES.split(t) for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, words
-        plain = {w: w.lower() if self.lowers and w.isascii() else w for w in new}
-        distinct = list(set(plain.values()))
+        plain = {w: self.plain(w) for w in new}
+        distinct = list({part for parts in plain.values() for part in parts})
         found = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
         ids = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(distinct, found, strict=True)}
-        self.known.update((w, ids[p]) for w, p in plain.items())
+        self.known.update((w, b"".join([ids[part] for part in parts])) for w, parts in plain.items())
         for parts in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
