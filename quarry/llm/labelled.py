@@ -18,7 +18,13 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     taken in the order of a hash of their id, so the sample is the same each time.
     It is small whatever the tables' size, and so may be broadcast.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    order = Window.partitionBy("label").orderBy("turn", "id")
     known = labels.filter("id IS NOT NULL AND label IS NOT NULL").groupBy("id").agg(F.min("label").alias("label"))
-    few = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class)
-    return docs.join(F.broadcast(few), "id")
+    sizes = known.groupBy("label").agg(F.count("*").alias("n"))
+    early = (  # about twice as many as needed of each label, so that no label's rows meet in one task
+        known.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(2**31)) / 2.0**31)
+        .join(sizes, "label")
+        .filter(F.col("turn") * F.col("n") < 2 * per_class + 100)
+    )
+    few = early.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class)
+    return docs.join(F.broadcast(few.select("id", "label", "place")), "id")
