@@ -89,7 +89,8 @@ def sorted_suffixes(text: bytes, spans: list[tuple[int, int, int]], length: int)
     the buckets of first bytes in order: a suffix that is larger than its successor
     takes the next free place in its own bucket when the successor is passed.
     """
-    direct, begins = [], set()
+    letters = text.decode("latin-1")  # one character for each byte, which Python compares fastest
+    direct, keys, begins = [], [], set()
     for begin, starts, end in spans:
         begins.add(begin)
         last = begin + starts - 1
@@ -97,18 +98,19 @@ def sorted_suffixes(text: bytes, spans: list[tuple[int, int, int]], length: int)
             last += 1
         smaller = rises(text, last, end)
         if smaller or last == end - 1:
-            direct.append((text[last : min(last + length, end)], last))
+            direct.append(last)
+            keys.append(letters[last : min(last + length, end)])
         for p in range(last - 1, begin - 1, -1):
             smaller = text[p] < text[p + 1] or (smaller and text[p] == text[p + 1])
             if smaller:
-                direct.append((text[p : min(p + length, end)], p))
-    direct.sort()
+                direct.append(p)
+                keys.append(letters[p : min(p + length, end)])
     sorted_of: list[list[int]] = [[] for _ in range(256)]
-    for _, p in direct:
-        sorted_of[text[p]].append(p)
+    for k in sorted(range(len(keys)), key=keys.__getitem__):
+        sorted_of[text[direct[k]]].append(direct[k])
     induced: list[list[int]] = [[] for _ in range(256)]
     order: list[int] = []
-    for byte in range(256):
+    for byte in range(max(text, default=-1) + 1):
         bucket = induced[byte]
         for p in bucket:  # grows while it is read: runs of one byte induce one another
             if p not in begins and text[p - 1] >= byte:
