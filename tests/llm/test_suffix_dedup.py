@@ -23,7 +23,7 @@ def plain(texts, length):
 
 def corpus():
     rng = random.Random(2)
-    fresh = lambda n: "".join(rng.choice("abcdé ñ,\n") for _ in range(n))
+    fresh = lambda n: "".join(rng.choice("abcdé ñ,\n") for _ in range(n))
     passage, other = fresh(260), fresh(230)
     texts = [None, "", "short", "a" * 199, "a" * 700, "ab" * 300, fresh(900)]
     texts += [fresh(rng.randrange(60, 300)) + passage + fresh(rng.randrange(60, 300)) for _ in range(8)]
