@@ -18,6 +18,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ from quarry.llm.text import utf8
 from quarry.session import materialized, run_dir
 
 SPACES = re.compile("[ \t\n\v\f\r]+")
+STOPS = ".,;:!?"
+LATIN = [chr(c) for c in range(0x250) if chr(c).isalpha()]
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 25
 CACHED_WORDS = 1_000_000
@@ -127,8 +130,10 @@ def read_file(path: str) -> Iterator[tuple[object, np.ndarray]]:
 class WordEncoder:
     """Token ids of texts from a tokenizer that never joins text across white space.
 
-    Words are encoded once and then looked up; ASCII words are lowered first if
-    the tokenizer lowers them anyway.
+    Words are encoded once and then looked up. Most are Latin letters with a few
+    stops behind them. If the tokenizer treats such letters one by one before its
+    merges, these words go straight to its merging model; all others take its
+    whole way.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -136,25 +141,59 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("Aa") == "aa"
+        self.merge = self.tokenizer.model.tokenize
         if self.ids("a b \n\tc") != self.ids("a") + self.ids("b") + self.ids("c"):
             raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
+        self.letters = self.prepared_letters()
+        self.latin_word = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{STOPS}]*)") if self.letters else None
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def prepared(self, text: str) -> list[str]:
+        """The pieces of ``text`` that the tokenizer hands to its model."""
+        text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    def prepared_letters(self) -> dict[int, str]:
+        """What the model gets for each Latin letter; empty if it doesn't get words of letters letter by letter."""
+        pieces = {c: self.prepared(c) for c in LATIN}
+        letters = {ord(c): p[0] for c, p in pieces.items() if len(p) == 1}
+        words = ["".join(map(chr, order)) for order in (letters, reversed(letters))]
+        whole = all(self.prepared(w) == [w.translate(letters)] for w in words)
+        stops = all(self.prepared(f"a{s}") == self.prepared("a") + self.prepared(s) for s in (*STOPS, STOPS))
+        added = any(t.content.strip(STOPS).isalpha() for t in self.tokenizer.get_added_tokens_decoder().values())
+        return letters if whole and stops and not added else {}
+
+    def letter_ids(self, word: str) -> bytes | None:
+        """The ids of a word of Latin letters and stops, or None if it must take the whole way."""
+        match = self.latin_word and self.latin_word.fullmatch(word)
+        if not match:
+            return None
+        letters, stops = match.groups()
+        if not stops:
+            return array("I", [t.id for t in self.merge(letters.translate(self.letters))]).tobytes()
+        for part in (letters, stops):
+            if part not in self.known:
+                self.known[part] = self.letter_ids(part) or array("I", self.ids(part)).tobytes()
+        return self.known[letters] + self.known[stops]
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [SPACES.split(t) for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, words
-        plain = {w: w.lower() if self.lowers and w.isascii() else w for w in new}
-        distinct = list(set(plain.values()))
-        found = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-        ids = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(distinct, found, strict=True)}
-        self.known.update((w, ids[p]) for w, p in plain.items())
+        others = []
+        for word in new:
+            ids = self.letter_ids(word)
+            if ids is None:
+                others.append(word)
+            else:
+                self.known[word] = ids
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, found, strict=True))
         for parts in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 

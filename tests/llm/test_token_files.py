@@ -48,6 +48,16 @@ def test_ids_equal_the_tokenizer(spark):
     assert got == expected
 
 
+def test_words_equal_the_tokenizer():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    assert encoder.letters
+    words = ["Hello", "Hello,", "hello...", "it's", "rock'n'roll", "DON'T", "a.b", "\u0130stanbul", "stra\u00dfe!?", "\u00c9t\u00c9;", "e\u0301a", "\u01c5x", "x1", "...", "\u0149a"]
+    words += [a + b for a in token_files.LATIN for b in ("", "s.", "\u00e9")]
+    expected = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert [list(ids) for ids in encoder.encode(words)] == expected
+
+
 def test_empty_table(spark):
     files = write_tokens(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER)
     assert read_tokens(spark, files).count() == 0
