@@ -50,27 +50,28 @@ def with_range_bucket(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES, spl
 
 def running_totals(
     df: DataFrame, order_col: str, sum_cols: Sequence[str], ranges: int | None = None,
-    splits: list[float] | None = None,
+    splits: list[float] | None = None, by: Sequence[str] = (),
 ) -> DataFrame:
     """For rows with distinct, non-NULL ``order_col``, add ``<c>_before``: the sum of
-    ``c`` over all rows with a smaller ``order_col``.
+    ``c`` over all rows with a smaller ``order_col``, in each group of the ``by``
+    columns (never NULL) on its own.
 
     Rows are bucketed into value ranges; a window per range gives the running
     total inside it and a window over the (few) range totals gives each range's
     offset, so no single task sees more than one range.
     """
     bucketed = with_range_bucket(df, order_col, ranges or range_count(df), splits)
-    totals = bucketed.groupBy("__range").agg(*[F.sum(c).alias(f"__tot_{c}") for c in sum_cols])
-    w_off = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*by, "__range").agg(*[F.sum(c).alias(f"__tot_{c}") for c in sum_cols])
+    w_off = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "__range",
+        *by, "__range",
         *[F.coalesce(F.sum(f"__tot_{c}").over(w_off), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
     )
-    w_in = Window.partitionBy("__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*by, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     inner = bucketed.select(
         "*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"__in_{c}") for c in sum_cols]
     )
-    joined = inner.join(F.broadcast(offsets), "__range")
+    joined = inner.join(offsets if by else F.broadcast(offsets), [*by, "__range"])
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"__off_{c}") + F.col(f"__in_{c}")).alias(f"{c}_before") for c in sum_cols],
