@@ -5,10 +5,9 @@
 * :func:`read_shapefiles` turns folders of ``.shp`` files into ``(file_name,
   folder, content)`` rows, the shape of ``shape_files``.
 
-Line numbers come from the order Spark reads a file in: splits of one file are
-read in offset order and ``monotonically_increasing_id`` grows with the split
-and the row inside it, so ranking by it within a file gives 1-based line numbers
-without gathering a file in one task.
+Large files are read in splits. Lines are counted by split, and a line's number is
+its place in its split plus the lines of the splits before it, so no task has to
+see a whole file.
 """
 
 from __future__ import annotations
@@ -25,14 +24,18 @@ def read_lines(spark: SparkSession, path: str, base: str | None = None) -> DataF
     Line breaks are removed; empty lines are kept (the parsers skip them).
     """
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("__path"), F.monotonically_increasing_id().alias("__pos"), F.col("value").alias("line")
+        F.col("_metadata.file_path").alias("__path"), F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__pos"), F.col("value").alias("line"),
     )
+    earlier = Window.partitionBy("__path").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("__path", "__split").agg(F.min("__pos").alias("__first"), F.count("*").alias("__lines"))
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)))
     name = F.col("__path")
     if base:
         prefix = base.rstrip("/") + "/"
         name = F.regexp_replace(F.regexp_replace(name, "^file:", ""), "^" + _regex_literal(prefix), "")
-    w = Window.partitionBy("__path").orderBy("__pos")
-    return raw.select(name.alias("file_name"), F.row_number().over(w).cast("long").alias("line_no"), "line")
+    line_no = F.col("__before") + F.col("__pos") - F.col("__first") + 1
+    return raw.join(splits, ["__path", "__split"]).select(name.alias("file_name"), line_no.alias("line_no"), "line")
 
 
 def read_shapefiles(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:

@@ -46,3 +46,17 @@ def test_shapefile_folders_read_back(spark, sf0001, scratch):
     a = shapefile.records(shapefile.decode(back)).select("file_name", "record_number", "kind").collect()
     b = shapefile.records(shapefile.decode(files)).select("file_name", "record_number", "kind").collect()
     assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
+
+
+def test_line_numbers_of_a_file_read_in_many_splits(spark, scratch):
+    for name, n in (("a.csv", 3000), ("b.csv", 1700)):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.writelines(f"{k}{'x' * (k % 13)}\n" for k in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000b")
+    try:
+        got = read_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 4700
+    assert all(int(r["line"].rstrip("x")) == r["line_no"] for r in got)
