@@ -14,13 +14,15 @@ to where its possible copies are:
    induces the rest by scanning the buckets of first bytes. Starts whose common
    prefix with a neighbour is long enough, or whose string was counted more
    than once, are repeated. An anchor with too many different strings is first
-   split by more of the text around it, as often as needed.
+   split by more of the text around it, as often as needed. Parts that have
+   become equal are counted and go on as one.
 4. The repeated windows return to their documents and are cut out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -188,7 +190,7 @@ def narrowed(strings: DataFrame, length: int) -> DataFrame:
     """Every string cut in two by how far ahead its windows' anchor is, each keyed by all text its windows then share.
 
     Equal windows have the anchor equally far ahead, so they still meet. After at most
-    eight cuts a key stands for one window and has one string.
+    eight cuts a key stands for one window, and all its parts are equal.
     """
     names = strings.columns
 
@@ -211,6 +213,29 @@ def narrowed(strings: DataFrame, length: int) -> DataFrame:
     return strings.mapInArrow(run, STRING).select(*names)
 
 
+def bounded_groups(strings: DataFrame, length: int, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """``strings`` with at most ``limit`` to a key, and tables like those of ``repeated_ranges`` of what that already settled.
+
+    Larger groups are narrowed. Every window of parts with equal text is repeated, so
+    all of them are settled, and one goes on for the others in its group to compare with.
+    """
+    spark, settled = strings.sparkSession, []
+    strings = materialized(spark, strings, "repeat-texts")
+    while True:
+        large = strings.filter("low < high").groupBy("key").count().filter(F.col("count") > limit).select("key")
+        large = materialized(spark, large, "repeat-large-groups")
+        if large.isEmpty():
+            return strings, settled
+        parts = materialized(spark, narrowed(strings.join(large, "key", "left_semi"), length), "repeat-parts")
+        one = [F.first(c).alias(c) for c in ("anchor", "string", "skipped")]
+        merged = parts.groupBy("key", "starts", "ahead", "low", "high", "text").agg(F.count("*").alias("parts"), F.sum("copies").alias("copies"), *one)
+        merged = materialized(spark, merged, "repeat-merged-parts")
+        equal = parts.join(merged.filter("parts > 1").select("key", "text"), ["key", "text"], "left_semi")
+        settled.append(equal.selectExpr("anchor", "string", "skipped first", "skipped + starts - 1 last"))
+        strings = strings.join(large, "key", "left_anti").unionByName(merged.drop("parts"))
+        strings = materialized(spark, strings, "repeat-texts")
+
+
 def repeated_ranges(strings: DataFrame, length: int) -> DataFrame:
     """``(anchor, string, first, last)``: the runs of starts in each string whose windows have copies."""
     names = ["anchor", "string", "first", "last"]
@@ -274,16 +299,10 @@ def without_repeats(
     totals = strings.groupBy("anchor").agg(F.sum("copies").alias("uses"), F.count("*").alias("strings")).filter("uses > 1")
     strings = materialized(spark, strings.join(totals, "anchor"), "repeat-strings")
     ready = fetched(docs, strings.drop("uses", "strings"), length)
+    settled: list[DataFrame] = []
     if not strings.filter(F.col("strings") > group_limit).isEmpty():
-        ready = materialized(spark, ready, "repeat-texts")
-        while True:
-            large = ready.filter("low < high").groupBy("key").count().filter(F.col("count") > group_limit).select("key")
-            large = materialized(spark, large, "repeat-large-groups")
-            if large.isEmpty():
-                break
-            ready = ready.join(large, "key", "left_anti").unionByName(narrowed(ready.join(large, "key", "left_semi"), length))
-            ready = materialized(spark, ready, "repeat-texts")
-    repeated = repeated_ranges(ready, length)
+        ready, settled = bounded_groups(ready, length, group_limit)
+    repeated = reduce(DataFrame.unionByName, settled, repeated_ranges(ready, length))
     at = F.shiftright("place", 32)
     spans = seen.join(repeated, ["anchor", "string"]).select("doc", F.struct((at + F.col("first")).alias("begin"), (at + F.col("last") + length).alias("end")).alias("span"))
     found = docs.join(spans.groupBy("doc").agg(F.collect_set("span").alias("spans")), "doc", "left")

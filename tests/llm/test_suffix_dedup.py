@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.llm import suffix_dedup
 from quarry.llm.suffix_dedup import repeated_starts, sorted_suffixes, without_repeats
 
 
@@ -61,6 +63,20 @@ def test_removed_bytes_equal_brute_force(spark, group_limit):
     assert got == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("size", [200, 330])
+def test_shared_passage_leaves_no_large_group(spark, monkeypatch, size):
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = fresh(size)
+    texts = [fresh(150) + passage + fresh(150) for _ in range(40)]
+    compared, compare = [], suffix_dedup.repeated_ranges
+    monkeypatch.setattr(suffix_dedup, "repeated_ranges", lambda strings, length: compared.append(strings) or compare(strings, length))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df, group_limit=5).collect()}
+    assert got == dict(enumerate(plain([t.encode() for t in texts], 200)))
+    assert compared[0].groupBy("key").count().agg(F.max("count")).first()[0] <= 5
+
+
 def test_readable_text_has_whole_characters(spark):
     passage = "".join(chr(0xE0 + i % 31) for i in range(110))  # two bytes each; ñ and ű end in the same byte
     df = spark.createDataFrame([(1, "ñ" + passage[:100] + "x"), (2, "ű" + passage[:100] + "y")], "doc_id long, text string")
