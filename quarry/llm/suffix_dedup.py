@@ -89,19 +89,24 @@ def sorted_suffixes(text: bytes, spans: list[tuple[int, int, int]], length: int)
     wanted, and those after them only as far as the second stage needs them. Stage
     one sorts the suffixes that are smaller than their successors. Stage two scans
     the buckets of first bytes in order: a suffix that is larger than its successor
-    takes the next free place in its own bucket when the successor is passed.
+    takes the next free place in its own bucket when the successor is passed. The
+    last position of a string is larger than the end that follows, so it comes first
+    in its bucket and induces the rest of a run of its byte.
     """
     letters = text.decode("latin-1")  # one character for each byte, which Python compares fastest
     direct, keys, begins = [], [], set()
+    induced: list[list[int]] = [[] for _ in range(256)]
     for begin, starts, end in spans:
         begins.add(begin)
         last = begin + starts - 1
         while last < end - 1 and not rises(text, last, end):
             last += 1
         smaller = rises(text, last, end)
-        if smaller or last == end - 1:
+        if smaller:
             direct.append(last)
             keys.append(letters[last : min(last + length, end)])
+        else:
+            induced[text[last]].append(last)
         for p in range(last - 1, begin - 1, -1):
             smaller = text[p] < text[p + 1] or (smaller and text[p] == text[p + 1])
             if smaller:
@@ -110,7 +115,6 @@ def sorted_suffixes(text: bytes, spans: list[tuple[int, int, int]], length: int)
     sorted_of: list[list[int]] = [[] for _ in range(256)]
     for k in sorted(range(len(keys)), key=keys.__getitem__):
         sorted_of[text[direct[k]]].append(direct[k])
-    induced: list[list[int]] = [[] for _ in range(256)]
     order: list[int] = []
     for byte in range(max(text, default=-1) + 1):
         bucket = induced[byte]

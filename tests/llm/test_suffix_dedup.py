@@ -63,6 +63,13 @@ def test_removed_bytes_equal_brute_force(spark, group_limit):
     assert got == dict(enumerate(expected))
 
 
+def test_runs_of_one_character(spark):
+    texts = [a + c * n + b for n, c in ((200, "="), (300, "-")) for a, b in ("xy", "pq", ("some text ", " and more"), ("~", "!"), ("\n", "\n"), ("", ""))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df).collect()}
+    assert got == dict(enumerate(plain([t.encode() for t in texts], 200)))
+
+
 @pytest.mark.parametrize("size", [200, 330])
 def test_shared_passage_leaves_no_large_group(spark, monkeypatch, size):
     rng = random.Random(5)
