@@ -3,7 +3,8 @@
 Each document is compressed with zstandard as a whole and in fixed chunks. The
 ratio of raw to compressed size must lie in the band for its length, because
 longer text always compresses better. Chunks catch a repetitive or random
-stretch that the ratio of a long document hides.
+stretch that the ratio of a long document hides. The last chunk ends where the
+text ends, so that no part goes unjudged.
 """
 
 from __future__ import annotations
@@ -82,13 +83,17 @@ def line_copies(text: bytes) -> int:
 
 
 def in_bands(text: bytes, bands: Bands, pack: zstandard.ZstdCompressor) -> tuple[bool, float, float, float]:
-    """Verdict, ratio of the whole text, and highest and lowest ratio of its full chunks (the text's own if none)."""
+    """Verdict, ratio of the whole text, and highest and lowest ratio of its chunks (the text's own if it is shorter than one)."""
     ratio = len(text) / len(pack.compress(text)) if text else 0.0
     low, high = next((lo, hi) for most, lo, hi in bands.document if len(text) <= most)
     size = bands.chunk_bytes
     chunks = [size / len(pack.compress(text[k : k + size])) for k in range(0, len(text) - size + 1, size)]
-    bad = sum(not bands.chunk[0] <= c <= bands.chunk[1] for c in chunks)
-    good = low <= ratio <= high and bad <= bands.max_bad_chunks * len(chunks)
+    shares = [1.0] * len(chunks)
+    if chunks and len(text) % size:  # the last chunk overlaps the one before and counts for what it adds
+        chunks.append(size / len(pack.compress(text[-size:])))
+        shares.append(len(text) % size / size)
+    bad = sum(s for c, s in zip(chunks, shares, strict=True) if not bands.chunk[0] <= c <= bands.chunk[1])
+    good = low <= ratio <= high and bad <= bands.max_bad_chunks * sum(shares)
     return good, ratio, max(chunks, default=ratio), min(chunks, default=ratio)
 
 

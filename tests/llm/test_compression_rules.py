@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from quarry.llm.compression_rules import quality_rules, repeated_words
+import zstandard
+
+from quarry.llm.compression_rules import Bands, in_bands, quality_rules, repeated_words
 
 
 def plain_counts(text):
@@ -44,6 +46,16 @@ def test_counts_and_verdicts(spark):
     assert {k for k, r in got.items() if r.kept} == {"prose", "same lines", "long"}
 
 
+def test_noise_at_the_end_is_judged():
+    rng = random.Random(6)
+    good = prose(rng, 2000).encode()
+    noise = base64.b64encode(rng.randbytes(4096))  # made up for the test
+    pack = zstandard.ZstdCompressor(level=3)
+    assert in_bands(good[:8191], Bands(), pack)[0]
+    kept, ratio, _, lowest = in_bands(good[:4096] + noise[:4095], Bands(), pack)
+    assert ratio > 1.4 and lowest < 1.35 and not kept
+
+
 def test_repeated_words_renumbers_large_vocabularies():
     words = [str(i).encode() for i in range(3_000_000)] + [b"0", b"1", b"2", b"9"]
     assert repeated_words(words) == 6
