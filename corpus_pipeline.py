@@ -17,10 +17,15 @@ from quarry.llm import compression_rules, mixing, piece_codec, simhash, suffix_d
 from quarry.session import materialized, read_table
 
 
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but id and text renamed, so that none has the name of a result."""
+    return docs.toDF(*[c if c.lower() in ("doc_id", "text") else f"column_{k}" for k, c in enumerate(docs.columns)])
+
+
 def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the compression quality rules."""
-    judged = compression_rules.quality_rules(docs, keep=["doc_id", "text", "lang", "source", "n_chars"])
-    return judged.filter("kept").select(*docs.columns)
+    plain = plainly_named(docs)
+    return compression_rules.quality_rules(plain).filter("kept").select(*plain.columns).toDF(*docs.columns)
 
 
 def distinct_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +35,9 @@ def distinct_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes and more that occur elsewhere; those with nothing left go."""
-    left = suffix_dedup.without_repeats(docs, readable=True).filter("kept != ''")
-    return left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(*docs.columns)
+    plain = plainly_named(docs)
+    left = suffix_dedup.without_repeats(plain, readable=True).filter("kept != ''").withColumn("text", F.col("kept"))
+    return left.select(*plain.columns).toDF(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
