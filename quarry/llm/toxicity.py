@@ -1,7 +1,7 @@
 """Toxicity by weak supervision: many weak voters, a model of how far to trust them, and a linear classifier.
 
-1. Voters are lexicon terms and patterns. A term is a word or the first four to
-   eight letters of one, which catches inflected forms. Terms are found in a bounded
+1. Voters are lexicon terms and patterns. A term is a word of two letters or
+   more, or the first four to eight letters of one, which catches inflected forms. Terms are found in a bounded
    sample of labelled texts: those that occur with toxic texts far more often
    than chance among so many terms allows.
 2. A generative model takes each text's true class as hidden. The label that an
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.labelled import bounded_sample
 from quarry.llm.text import map_texts
 
-WORD = re.compile(r"[^\W\d_]{4,}")
+WORD = re.compile(r"[^\W\d_]{2,}")
 #: Shouting, insults masked by signs, and threats or insults aimed at the reader.
 PATTERNS = [
     re.compile(r"\b[A-Z]{4,}(?:\W+[A-Z]{4,}){2,}"),
