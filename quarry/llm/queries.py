@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (
     compression_rules,
+    filter_audit,
     labelled,
     language,
     mixing,
+    neighbours,
     piece_codec,
     quality_model,
+    ranked_search,
     simhash,
     suffix_dedup,
     token_files,
@@ -74,6 +77,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.top_k(read_table(spark, tables_dir, "embeddings"), "id % 50 = 0")
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the ten nearest neighbours of every hundredth embedding among all others."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), "id % 100 = 0")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"), "toxic")
+    return filter_audit.audited(read_table(spark, tables_dir, "documents"), labels)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def token_checksums(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Position, number and checksum of each document's token ids, read back from the files that hold them."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
