@@ -4,11 +4,12 @@
    more, or the first four to eight letters of one, which catches inflected forms. Terms are found in a bounded
    sample of labelled texts: those that occur with toxic texts far more often
    than chance among so many terms allows.
-2. A generative model takes each text's true class as hidden. The label that an
-   annotator gave is one more voter. The model estimates by
-   expectation maximisation how often each voter fires in either class, measures
-   how far voters fire together beyond that, and gives correlated voters
-   less weight. Its result is the probability that a text is toxic.
+2. A generative model takes each text's true class as hidden. An annotator's label is
+   one more voter, whose reliability is given: otherwise the hidden classes drift to
+   texts with many insults against all others. The model estimates by expectation maximisation how
+   often each voter fires in either class, measures how far voters fire together beyond that,
+   and gives correlated voters less weight. A voter that doesn't fire abstains, as most
+   insults are missing from most toxic texts. The result is the probability that a text is toxic.
 3. A logistic regression on the presence of terms and patterns learns these
    probabilities, and scores every text.
 """
@@ -28,6 +29,8 @@ from quarry.llm.labelled import bounded_sample
 from quarry.llm.text import map_texts
 
 WORD = re.compile(r"[^\W\d_]{2,}")
+#: How often annotators mark toxic texts as toxic, and clean ones.
+MARKED = 0.95, 0.005
 #: Shouting, insults masked by signs, and threats or insults aimed at the reader.
 PATTERNS = [
     re.compile(r"\b[A-Z]{4,}(?:\W+[A-Z]{4,}){2,}"),
@@ -63,12 +66,11 @@ class Voters:
         return out
 
 
-def found_terms(sample: DataFrame, most: int = 400, chance: float = 0.01) -> tuple[list[str], int]:
-    """Terms of ``sample`` (``text``, ``label``), the telling ones first, and how many of them speak for label 1.
+def found_terms(sample: DataFrame, chance: float = 0.01) -> list[str]:
+    """Terms of ``sample`` (``text``, ``label``) that speak for label 1, the most telling first.
 
     A term tells if its share of texts with label 1 is so far above the sample's that
-    less than one such term is expected by chance. As many of the most common terms
-    follow, which let the classifier see ordinary text.
+    less than one such term is expected by chance.
     """
 
     def compute(texts: list[bytes | None]) -> list[pa.Array]:
@@ -77,17 +79,16 @@ def found_terms(sample: DataFrame, most: int = 400, chance: float = 0.01) -> tup
 
     sizes = sample.agg(F.count("*"), F.sum("label")).first()
     if not sizes[0] or not sizes[1] or sizes[1] == sizes[0]:
-        return [], 0
+        return []
     terms = map_texts(sample, compute, "terms array<string>", keep=["label"]).select("label", F.explode("terms").alias("term"))
     counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).filter("n >= 4").persist()
     n_terms, base = max(1, counts.count()), float(sizes[1] / sizes[0])
     share = F.col("toxic") / F.col("n")
     surprise = F.col("n") * (share * F.log(share / base) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0))
-    telling = counts.filter((share > 0.5) & (surprise > float(np.log(n_terms / chance)))).orderBy(surprise.desc(), "term").limit(most)
-    common = counts.orderBy(F.desc("n"), "term").limit(most)
-    first, then = ([r["term"] for r in rows.collect()] for rows in (telling, common))
+    telling = counts.filter((share > 0.5) & (surprise > float(np.log(n_terms / chance)))).orderBy(surprise.desc(), "term")
+    found = [r["term"] for r in telling.collect()]
     counts.unpersist()
-    return [*first, *(t for t in then if t not in set(first))], len(first)
+    return found
 
 
 def separate(votes: np.ndarray, overlap: float = 0.9) -> np.ndarray:
@@ -100,20 +101,23 @@ def separate(votes: np.ndarray, overlap: float = 0.9) -> np.ndarray:
     return np.array(sorted(kept), int)
 
 
-def hidden_class(votes: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Probability of the toxic class for each row of ``votes``; the first voter says where to start."""
-    toxic = np.clip(votes[:, 0].astype(float), 0.05, 0.95)
-    trust = np.ones(votes.shape[1])
+def hidden_class(votes: np.ndarray, labels: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Probability of the toxic class for each row of ``votes``, whose annotators gave ``labels`` (1: toxic)."""
+
+    def odds(share):
+        return np.log(share / (1 - share))
+
+    marked = np.where(labels == 1, np.log(MARKED[0] / MARKED[1]), np.log((1 - MARKED[0]) / (1 - MARKED[1])))
+    known = odds(np.clip(labels.mean(), 0.01, 0.99)) + marked
+    toxic, trust = 1 / (1 + np.exp(-known)), np.ones(votes.shape[1])
     for step in range(steps):
-        prior = np.clip(toxic.mean(), 0.01, 0.99)
-        fires = np.clip([(toxic @ votes + 0.1) / (toxic.sum() + 1), ((1 - toxic) @ votes + 0.1) / ((1 - toxic).sum() + 10)], 1e-4, 1 - 1e-4)
+        fires = np.clip([(toxic @ votes + 0.1) / (toxic.sum() + 1), ((1 - toxic) @ votes + 0.1) / ((1 - toxic).sum() + 10)], 1e-5, 1 - 1e-5)
         if step == steps // 2:  # voters that fire together beyond what the class explains share their weight
             rest = votes - toxic[:, None] * fires[0] - (1 - toxic)[:, None] * fires[1]
             spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
             together = np.abs(rest.T @ rest / len(rest)) / np.outer(spread, spread)
             trust = 1 / np.maximum(1, np.where(together > 0.3, together, 0).sum(axis=1))
-        says = votes @ (trust * np.log(fires[0] / fires[1])) + (1 - votes) @ (trust * np.log((1 - fires[0]) / (1 - fires[1])))
-        toxic = 1 / (1 + np.exp(-np.clip(says + np.log(prior / (1 - prior)), -30, 30)))
+        toxic = 1 / (1 + np.exp(-np.clip(known + votes @ (trust * np.log(fires[0] / fires[1])), -30, 30)))
     return toxic
 
 
@@ -138,12 +142,13 @@ def scored(
     """``(id_col, score, predicted)`` for every row of ``df``: how likely the text is toxic, and whether that reaches ``threshold``.
 
     ``labels`` has ``id`` and ``label`` (1: toxic). At most ``per_class`` documents of each label
-    serve to find the voters and fit both models. Null texts count as empty; if
-    nothing can be learned, every score is 0.
+    serve to find the voters and fit both models; which ones is decided by a hash of the id, so ties don't
+    matter. Null texts count as empty; if nothing can be learned, every score is 0. Repeated rows each get their score.
+    Other columns don't matter, whatever their names.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = bounded_sample(rows, labels, per_class).select("id", "text", F.col("label").cast("int").alias("label")).persist()
-    terms, telling = found_terms(sample)
+    terms = found_terms(sample)
     voters = Voters(terms)
 
     def vote(texts: list[bytes | None]) -> list[pa.Array]:
@@ -151,11 +156,11 @@ def scored(
 
     n = len(terms) + len(PATTERNS)
     weights = np.r_[np.zeros(n), -30.0]
-    if telling:
+    if terms:
         voted = sorted((r["id"], r["label"], r["votes"]) for r in map_texts(sample, vote, "votes binary", keep=["id", "label"]).collect())
         votes = np.array([np.unpackbits(np.frombuffer(v, np.uint8), count=n) for _, _, v in voted], np.float32)
-        judges = np.r_[separate(votes[:, :telling]), np.arange(len(terms), n)]
-        weights = logistic(votes, hidden_class(np.c_[[label for _, label, _ in voted], votes[:, judges]]))
+        judges = np.r_[separate(votes[:, : len(terms)]), np.arange(len(terms), n)]
+        weights = logistic(votes, hidden_class(votes[:, judges], np.array([label for _, label, _ in voted])))
     sample.unpersist()
 
     def compute(texts: list[bytes | None]) -> list[pa.Array]:
