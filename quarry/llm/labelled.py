@@ -23,7 +23,7 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
     early = (  # about twice as many as needed of each label, so that no label's rows meet in one task
         known.withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(2**31)) / 2.0**31)
-        .join(sizes, "label")
+        .join(F.broadcast(sizes), "label")  # a row for each label, so nothing is dealt out by label before the filter
         .filter(F.col("turn") * F.col("n") < 2 * per_class + 100)
     )
     few = early.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_class)
