@@ -10,7 +10,6 @@ its scores. Both steps are matrix products over batches of texts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from quarry.llm.labelled import bounded_sample
 from quarry.llm.text import map_texts
 
 BINS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 TO_SPACE = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
 PIECE = 1 << 20
@@ -94,7 +92,7 @@ def predict(df: DataFrame, model: LanguageModel, text_col: str = "text", keep: l
 
     def compute(texts: list[bytes | None]) -> list[pa.Array]:
         model = shared.value
-        known = [bool(model.languages and t and LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
+        known = [bool(model.languages and t and any(map(str.isalpha, t.decode("utf-8", "replace")))) for t in texts]
         scores = model.scores(texts) if any(known) else np.zeros((len(texts), 1))
         best = scores.argmax(axis=1) if len(texts) else []
         names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
