@@ -30,7 +30,7 @@ FILTERS = "ABCDE"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#$%&*|"
 CONTINUED = bytes(range(0x80, 0xC0))  # all bytes of a UTF-8 character but its first
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 DOCUMENT = "struct<id: long, part: string, capitals: boolean, symbols: boolean, digest: binary>"
 
 
@@ -72,7 +72,7 @@ def local_shards(docs: DataFrame) -> DataFrame:
             }
             for i, p, t in zip(ids, parts, texts, strict=True)
         ]
-        return [uuid.uuid4().hex], [about], *([stored(x)] for x in (starts, columns, counts)), pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary()))
+        return [uuid.uuid4().int >> 65], [about], *([stored(x)] for x in (starts, columns, counts)), pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +87,9 @@ def local_shards(docs: DataFrame) -> DataFrame:
 
     about = pa.struct([("id", pa.int64()), ("part", pa.string()), ("capitals", pa.bool_()), ("symbols", pa.bool_()), ("digest", pa.binary())])
     names = ["shard", "documents", "starts", "columns", "counts", "words"]
-    types = pa.string(), pa.list_(about), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary())
+    types = pa.int64(), pa.list_(about), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary())
     return docs.select("id", "part", "text").mapInArrow(
-        run, f"shard string, documents array<{DOCUMENT}>, starts binary, columns binary, counts binary, words array<binary>"
+        run, f"shard long, documents array<{DOCUMENT}>, starts binary, columns binary, counts binary, words array<binary>"
     )
 
 
