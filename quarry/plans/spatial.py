@@ -18,6 +18,8 @@ from quarry.functions.geometry import (
 )
 from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
+from quarry.operators.nearest_join import nearest_join
+from quarry.operators.overlap_join import overlapping_pairs
 from quarry.session import materialized, read_table
 from quarry.sources import shapefile
 from quarry.sources.points import decimal_points, located_points, scan_lines
@@ -249,6 +251,20 @@ def csv_points_near_sites(spark: SparkSession, tables_dir: str, radius: float =
     )
 
 
+def nearest_site_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest shapefile site of every CSV point, however far away."""
+    sites = shape_points(shape_records(read_table(spark, tables_dir, "shape_files"))).select(
+        F.col("file_name").alias("site_file"), F.col("record_number").alias("site_record"), "x", "y"
+    )
+    return nearest_join(_points_once(spark, tables_dir), sites, ["file_name", "line_no"], ["site_file", "site_record"])
+
+
+def overlapping_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of zones that overlap or touch, so that points counted in several zones can be explained."""
+    zones = parse_zones(read_table(spark, tables_dir, "zone_wkt")).where("kind IS NOT NULL")
+    return overlapping_pairs(zones, "zone_id").select(F.col("a").alias("zone_a"), F.col("b").alias("zone_b"))
+
+
 SPATIAL_SQL_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION st_distance(ax DOUBLE, ay DOUBLE, bx DOUBLE, by DOUBLE) "
     "RETURNS DOUBLE RETURN hypot(ax - bx, ay - by)",
