@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import materialized
 
 DEFAULT_RANGES = 256
 
@@ -116,3 +119,33 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], ac
         F.count(x).alias("rows"),
         F.percentile_approx(x, list(probabilities), accuracy).alias("q"),
     ).select("rows", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probabilities))])
+
+
+def prefix_lower_medians(df: DataFrame, order_col: str, value_col: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """``(order_col, median)``: for each value of ``order_col`` the exact lower median over all rows up to it.
+
+    Counts for each value range and step tell which range holds a step's median, and
+    only that range's values are counted again for the step. ``order_col`` has few
+    values, such as days: at most ``ranges`` rows for each of them reach the driver. Neither column is NULL.
+    """
+    counts = df.groupBy(order_col, value_col).agg(F.count("*").alias("n"))
+    counts = materialized(df.sparkSession, with_range_bucket(counts, value_col, ranges), "value_counts")
+    by_step: dict = {}
+    for step, part, n in counts.groupBy(order_col, "__range").agg(F.sum("n")).collect():
+        by_step.setdefault(step, []).append((int(part), n))
+    totals, targets = [0] * (ranges + 1), []
+    for step in sorted(by_step):
+        for part, n in by_step[step]:
+            totals[part] += n
+        place = (sum(totals) + 1) // 2
+        for part, n in enumerate(totals):
+            if place <= n:
+                targets.append((step, float(part), place))
+                break
+            place -= n
+    schema = T.StructType([T.StructField("__step", df.schema[order_col].dataType), T.StructField("__range", T.DoubleType()), T.StructField("place", T.LongType())])
+    wanted = F.broadcast(df.sparkSession.createDataFrame(targets, schema))
+    near = counts.join(wanted, "__range").where(F.col(order_col) <= F.col("__step")).groupBy("__step", "place", value_col).agg(F.sum("n").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("__step").orderBy(value_col))
+    reached = near.withColumn("so_far", so_far).where(F.col("so_far") >= F.col("place"))
+    return reached.groupBy(F.col("__step").alias(order_col)).agg(F.min(value_col).alias("median"))

@@ -23,10 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.order_stats import approx_quantiles, exact_order_statistics
+from quarry.operators.order_stats import approx_quantiles, exact_order_statistics, prefix_lower_medians
 from quarry.operators.stats import describe, filled_counts, null_counts
 from quarry.session import materialized, read_table
 
@@ -225,7 +225,7 @@ def _round(c):
 
 
 def rating_rule(i_trend, mean_views, median, hot: float = 0.5, stable: float = 1.25):
-    popular = mean_views > F.lit(median) if median is not None else F.lit(False)
+    popular = F.coalesce(mean_views > (median if isinstance(median, Column) else F.lit(median)), F.lit(False))
     return (
         F.when((i_trend < hot) & popular, F.lit(HOT))
         .when((i_trend >= hot) & (i_trend < stable) & popular, F.lit(STABLE))
@@ -261,6 +261,36 @@ def trend_buckets(
     return ind.withColumn("rating", rating_rule(F.col("i_trend"), F.col("mean_views"), median, hot, stable))
 
 
+def trend_changes(daily: DataFrame, span: int = 3) -> DataFrame:
+    """``as_of_date``, ``video_id``, ``previous_rating`` and ``rating``: every change of a video's trend rating.
+
+    For each date of ``daily`` all videos seen so far are rated as by :func:`trend_buckets` on the rows up to that date.
+    One pass serves all dates: a video's row stands until its next one, and running sums over its dates give all
+    means. A video's first rating counts as a change.
+    """
+    spark = daily.sparkSession
+    bounds = date_bounds(daily)
+    if bounds[0] is None:
+        return spark.createDataFrame([], "as_of_date date, video_id bigint, previous_rating int, rating int")
+    dates = daily.select(F.col("view_date").alias("as_of_date")).distinct()
+    by_video = Window.partitionBy("video_id").orderBy("view_date")
+    until = F.coalesce(F.date_sub(F.lead("view_date").over(by_video), 1), F.lit(bounds[1]))
+    stands = daily.select("video_id", "view_date", "views", until.alias("until"))
+    stands = stands.select("video_id", "view_date", "views", F.explode(F.sequence("view_date", "until")).alias("as_of_date"))
+    steps = stands.join(F.broadcast(dates), "as_of_date").withColumn("day", F.datediff("as_of_date", F.lit(bounds[0])))
+    new = F.when(F.col("view_date") == F.col("as_of_date"), F.col("views"))
+    steps = steps.withColumn("new", new).withColumn("early", F.when(F.col("day") < span, F.col("new")))
+    so_far = Window.partitionBy("video_id").orderBy("day")
+    last = so_far.rangeBetween(1 - span, 0)
+    start, end = _round(F.avg("early").over(so_far)), _round(F.avg("new").over(last))
+    medians = F.broadcast(prefix_lower_medians(daily, "view_date", "views").withColumnRenamed("view_date", "as_of_date"))
+    rated = steps.select("as_of_date", "video_id", _round(F.avg("new").over(so_far)).alias("mean_views"), F.try_divide(start, end).alias("i_trend"))
+    rated = rated.join(medians, "as_of_date").withColumn("rating", rating_rule(F.col("i_trend"), F.col("mean_views"), F.col("median")))
+    before = F.lag("rating").over(Window.partitionBy("video_id").orderBy("as_of_date"))
+    changes = rated.withColumn("previous_rating", before).where("previous_rating IS NULL OR previous_rating != rating")
+    return changes.select("as_of_date", "video_id", "previous_rating", "rating")
+
+
 def master_table(daily: DataFrame, catalog_now: DataFrame, span: int = 3, hot: float = 0.5, stable: float = 1.25) -> DataFrame:
     """One row per video and day: features, trend rating, days from upload to the last observed day.
 
@@ -583,3 +613,8 @@ def collector_report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days after their day valid reports arrive (one row per delay, a small table)."""
     return delay_histogram(read_table(spark, tables_dir, "view_reports")).orderBy("delay_days")
+
+
+def trend_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which videos changed their trend rating on which day."""
+    return trend_changes(_daily_once(spark, tables_dir))
