@@ -12,6 +12,7 @@ cross-validated area under ROC.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.errors import AnalysisException
@@ -21,7 +22,7 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.once import computed_once
@@ -31,8 +32,6 @@ from quarry.operators.stats import describe
 from quarry.session import read_table
 from quarry.sources.csv_lines import fits, record_pattern, split_fields, typed, unquote
 
-HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"  # manifest header
-
 # (column, type) in file order
 FIELDS = [
     ("PassengerId", "bigint"),
@@ -48,6 +47,7 @@ FIELDS = [
     ("Cabin", "string"),
     ("Embarked", "string"),
 ]
+BOARDING_FIELDS = [f for f in FIELDS if f[0] != "Survived"]  # passengers yet to travel
 MODEL_INPUTS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
 CATEGORICAL = [("Sex", "sex"), ("Embarked", "embarked")]
 
@@ -60,35 +60,32 @@ ELASTIC_NET = [0.01, 0.5, 0.1, 1.0]
 # --------------------------------------------------------------------------- ingest
 
 
-RECORD = record_pattern([k for _, k in FIELDS])
-
-
-def _content(lines: DataFrame) -> DataFrame:
+def _content(lines: DataFrame, header: str) -> DataFrame:
     """Lines that carry a record: not the header, not empty."""
     line = F.col("line")
-    return lines.where((line != HEADER) & (F.length(line) > 0))
+    return lines.where((line != header) & (F.length(line) > 0))
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    """Every record line with its 12 typed fields and ``__ok``.
+def checked_lines(lines: DataFrame, fields: Sequence[tuple[str, str]] = FIELDS) -> DataFrame:
+    """Every record line with its typed ``fields`` and ``__ok``.
 
-    A line is well formed when one regular expression accepts it (12 fields, no
+    A line is well formed when one regular expression accepts it (all fields, no
     open quote, every numeric field empty or a plain number) and every numeric
     field fits its type. The split, unquoting and typing run once per line, in
     generator steps that later filters cannot be pushed below.
     """
-    content = _content(lines)
+    content = _content(lines, ",".join(name for name, _ in fields))
     split = computed_once(
         content, ["file_name", "line_no", "line"],
-        {"__shape_ok": F.col("line").rlike(RECORD), "__fields": split_fields(F.col("line"))},
+        {"__shape_ok": F.col("line").rlike(record_pattern([kind for _, kind in fields])), "__fields": split_fields(F.col("line"))},
     )
     texts = computed_once(
         split, ["file_name", "line_no", "line", "__shape_ok"],
-        {f"__t{i}": unquote(F.get(F.col("__fields"), i)) for i in range(len(FIELDS))},
+        {f"__t{i}": unquote(F.get(F.col("__fields"), i)) for i in range(len(fields))},
     )
-    values = {name: typed(F.col(f"__t{i}"), kind) for i, (name, kind) in enumerate(FIELDS)}
+    values = {name: typed(F.col(f"__t{i}"), kind) for i, (name, kind) in enumerate(fields)}
     ok = F.col("__shape_ok")
-    for i, (name, kind) in enumerate(FIELDS):
+    for i, (name, kind) in enumerate(fields):
         if kind != "string":
             ok = ok & fits(F.col(f"__t{i}"), values[name])
     return computed_once(texts, ["file_name", "line_no", "line"], {**values, "__ok": F.coalesce(ok, F.lit(False))})
@@ -96,12 +93,12 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def parse_manifest(lines: DataFrame) -> DataFrame:
     """Typed passengers: file_name, line_no and the 12 manifest columns; malformed lines left out."""
-    return _checked(lines).where(F.col("__ok")).select("file_name", "line_no", *[n for n, _ in FIELDS])
+    return checked_lines(lines).where(F.col("__ok")).select("file_name", "line_no", *[n for n, _ in FIELDS])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: malformed lines with file_name, line_no and the raw text."""
-    return _checked(lines).where(~F.col("__ok")).select("file_name", "line_no", "line")
+    return checked_lines(lines).where(~F.col("__ok")).select("file_name", "line_no", "line")
 
 
 def run_manifest_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -128,14 +125,19 @@ def run_manifest_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "passengers"))
 
 
-def feature_frame(passengers: DataFrame) -> DataFrame:
-    """Label and the seven model inputs; rows with any of them NULL or NaN dropped."""
+def has_inputs(columns: Sequence[str] = MODEL_INPUTS) -> Column:
+    """None of ``columns`` is NULL or NaN."""
     keep = F.lit(True)
-    for c in MODEL_INPUTS:
+    for c in columns:
         keep = keep & F.col(c).isNotNull()
     for c in ("Age", "Fare"):
         keep = keep & ~F.isnan(c)
-    return passengers.where(keep).select(
+    return F.coalesce(keep, F.lit(False))
+
+
+def feature_frame(passengers: DataFrame) -> DataFrame:
+    """Label and the seven model inputs; rows with any of them NULL or NaN dropped."""
+    return passengers.where(has_inputs()).select(
         "file_name", "line_no", "PassengerId", F.col("Survived").alias("label"),
         "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked",
     )

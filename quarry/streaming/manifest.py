@@ -14,8 +14,11 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans.passengers import FIELDS, malformed_lines, parse_manifest
+from quarry.session import read_table, run_dir
+from quarry.streaming.arrivals import arrival_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -40,3 +43,10 @@ def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_ba
         return spark.read.parquet(passengers).select("file_name", "line_no", *[n for n, _ in FIELDS])
     except AnalysisException:
         return parse_manifest(spark.createDataFrame([], LINE_SCHEMA))
+
+
+def manifest_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed passengers of the table's manifest files, which stream in one by one."""
+    out = run_dir(spark, "stream_manifest")
+    source = arrival_files(read_table(spark, tables_dir, "manifest_lines"), F.col("file_name"), os.path.join(out, "source"))
+    return stream_manifest(spark, source, os.path.join(out, "job"))

@@ -14,10 +14,13 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.grid_join import contains_join, default_cell_size, polygon_index
 from quarry.plans.spatial import parse_zones, zone_polygons
+from quarry.session import read_table, run_dir
 from quarry.sources.points import decimal_points, located_points, scan_lines
+from quarry.streaming.arrivals import arrival_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 ASSIGNED_SCHEMA = "zone_id bigint, file_name string, line_no bigint, x double, y double"
@@ -59,3 +62,9 @@ def stream_zone_assignment(
         return spark.createDataFrame([], ASSIGNED_SCHEMA)
 
 
+def zone_assignment_from_stream(spark: SparkSession, tables_dir: str, lines_at_once: int = 1_000_000) -> DataFrame:
+    """The zones around the table's points, whose lines stream in ``lines_at_once`` by ``lines_at_once`` of each file."""
+    out = run_dir(spark, "stream_zone_assignment")
+    arrival = F.concat_ws("-", "file_name", F.floor(F.col("line_no") / lines_at_once))
+    source = arrival_files(read_table(spark, tables_dir, "point_lines"), arrival, os.path.join(out, "source"))
+    return stream_zone_assignment(spark, read_table(spark, tables_dir, "zone_wkt"), source, os.path.join(out, "job"))

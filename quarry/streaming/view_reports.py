@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from quarry.plans.incremental import DailyViewsStore
 from quarry.plans.videos import trend_buckets
+from quarry.session import read_table, run_dir
+from quarry.streaming.arrivals import arrival_files
 
 REPORT_SCHEMA = (
     "report_id bigint, video_id bigint, view_date date, collector string, views bigint, received_at timestamp_ntz"
@@ -67,3 +69,20 @@ def stream_trend_buckets(
 
     _run(spark, source, out_dir, on_batch, files_per_batch)
     return spark.read.parquet(ratings).drop("as_of_batch")
+
+
+def _by_arrival(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """The raw reports as files by the day on which they arrived."""
+    return arrival_files(read_table(spark, tables_dir, "view_reports"), F.to_date("received_at"), os.path.join(out_dir, "source"))
+
+
+def daily_views_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily views of the on-time reports, kept up to date while the table's reports stream in."""
+    out = run_dir(spark, "stream_daily_views")
+    return stream_daily_views(spark, _by_arrival(spark, tables_dir, out), os.path.join(out, "job"))
+
+
+def trend_buckets_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend ratings, kept up to date while the table's reports stream in."""
+    out = run_dir(spark, "stream_trend_buckets")
+    return stream_trend_buckets(spark, _by_arrival(spark, tables_dir, out), os.path.join(out, "job"))
