@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.text import utf8
@@ -30,16 +30,17 @@ FILTERS = "ABCDE"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#$%&*|"
 CONTINUED = bytes(range(0x80, 0xC0))  # all bytes of a UTF-8 character but its first
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 DOCUMENT = "struct<id: long, part: string, capitals: boolean, symbols: boolean, digest: binary>"
 
 
 def stored(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.astype(np.int32).tobytes(), 1)
+    """Whole numbers in few bytes: the steps between them are small and compress well."""
+    return zstandard.compress(np.diff(values, prepend=0).astype(np.int32).tobytes(), 1)
 
 
 def loaded(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int32)
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int32), dtype=np.int64)
 
 
 def sparse_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -97,9 +98,10 @@ def document_terms(docs: DataFrame) -> DataFrame:
     """The document-term matrix of ``docs``: a row for each shard, whose ``terms`` number its columns across all shards."""
     spark = docs.sparkSession
     shards = materialized(spark, local_shards(docs), "document-term-shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = materialized(spark, words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("terms"))
+    words = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn("row", F.monotonically_increasing_id())
+    # A word's number is that of its first row in the list of all shards' words.
+    terms = words.withColumn("term", F.min("row").over(Window.partitionBy("word")))
+    numbered = terms.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("terms"))
     return shards.drop("words").join(numbered.select("shard", F.col("terms.term").alias("terms")), "shard", "left")
 
 
