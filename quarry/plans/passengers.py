@@ -29,7 +29,7 @@ from quarry.functions.once import computed_once
 from quarry.operators.metrics import confusion_counts, roc_auc, roc_auc_by
 from quarry.operators.splits import hash_bucket, label_split
 from quarry.operators.stats import describe
-from quarry.session import read_table
+from quarry.session import read_table, run_dir
 from quarry.sources.csv_lines import fits, record_pattern, split_fields, typed, unquote
 
 # (column, type) in file order
@@ -408,7 +408,9 @@ def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_passenger_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_manifest(_lines(spark, tables_dir))
+    """Typed passengers of all manifest files; malformed lines are kept apart."""
+    passengers = run_manifest_ingest(_lines(spark, tables_dir), run_dir(spark, "ingest_passenger_manifest"))
+    return passengers.select(F.col("file_name").cast("string").alias("file_name"), "line_no", *[n for n, _ in FIELDS])
 
 
 def passenger_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,6 +486,4 @@ def survival_grid_cross_validation(spark: SparkSession, tables_dir: str) -> Data
 
 
 def passenger_survival_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from quarry.session import run_dir
-
     return train_survival_model(_lines(spark, tables_dir), run_dir(spark, "passenger_survival_model"))

@@ -20,7 +20,7 @@ from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
 from quarry.operators.nearest_join import nearest_join
 from quarry.operators.overlap_join import overlapping_pairs
-from quarry.session import materialized, read_table
+from quarry.session import materialized, read_table, run_dir
 from quarry.sources import shapefile
 from quarry.sources.points import decimal_points, located_points, scan_lines
 
@@ -114,7 +114,7 @@ def shape_points(records: DataFrame) -> DataFrame:
 def run_distance_join(lines: DataFrame, radius: float, out_dir: str) -> int:
     """Read point lines as positional strings, cast through Decimal(24,20), write every
     close ordered pair under ``out_dir``/pairs and return the pair count."""
-    pairs = point_pairs(points_of(lines), radius)
+    pairs = point_pairs(materialized(lines.sparkSession, points_of(lines), "points"), radius)
     path = os.path.join(out_dir, "pairs")
     pairs.write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path).count()
@@ -132,7 +132,9 @@ def run_shapefile_decode(files: DataFrame, out_dir: str) -> tuple[DataFrame, Dat
     path = os.path.join(out_dir, "decoded")
     shapefile.decode(files).write.mode("overwrite").parquet(path)
     stored = files.sparkSession.read.parquet(path)
-    return shapefile.records(stored), shapefile.problems(stored)
+    problems = os.path.join(out_dir, "problems")
+    shapefile.problems(stored).write.mode("overwrite").parquet(problems)
+    return shapefile.records(stored), files.sparkSession.read.parquet(problems)
 
 
 def run_shapefile_join(files: DataFrame, out_dir: str) -> int:
@@ -179,11 +181,13 @@ def point_decimal_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_csv_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelope_of(_points(spark, tables_dir))
+    return run_envelope(_lines(spark, tables_dir), run_dir(spark, "point_csv_envelope"))
 
 
 def point_csv_distance_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_pairs(_points_once(spark, tables_dir))
+    out = run_dir(spark, "point_csv_distance_join")
+    run_distance_join(_lines(spark, tables_dir), RADIUS, out)
+    return spark.read.parquet(os.path.join(out, "pairs"))
 
 
 def point_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +230,8 @@ def zone_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_shapefiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shape_records(read_table(spark, tables_dir, "shape_files"))
+    """One row for each record of all shapefiles; damaged files are reported apart."""
+    return run_shapefile_decode(read_table(spark, tables_dir, "shape_files"), run_dir(spark, "decode_shapefiles"))[0]
 
 
 def shapefile_to_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +240,9 @@ def shapefile_to_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shapefile_zone_point_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shapefile_containment(shape_records(read_table(spark, tables_dir, "shape_files")))
+    out = run_dir(spark, "shapefile_zone_point_join")
+    run_shapefile_join(read_table(spark, tables_dir, "shape_files"), out)
+    return spark.read.parquet(os.path.join(out, "pairs"))
 
 
 def shapefile_point_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

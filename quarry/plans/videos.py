@@ -22,13 +22,14 @@ A missing day is skipped, not counted as zero.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.order_stats import approx_quantiles, exact_order_statistics, prefix_lower_medians
 from quarry.operators.stats import describe, filled_counts, null_counts
-from quarry.session import materialized, read_table
+from quarry.session import materialized, read_table, run_dir
 
 LANGUAGES = ["English", "Chinese", "Spanish", "French", "Other"]  # canonical video languages
 QUALITIES = ["240p", "360p", "480p", "720p", "1080p"]  # accepted video qualities
@@ -362,12 +363,14 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_view_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated daily views: one row per video and day, re-sent reports counted once."""
-    return _daily(spark, tables_dir)
+    reports = os.path.join(tables_dir, "view_reports.parquet")
+    daily = run_view_report_ingest(spark, reports, run_dir(spark, "ingest_view_reports"))
+    return daily.select("video_id", F.col("view_date").cast("date").alias("view_date"), "views", "reports")
 
 
 def ingest_video_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current catalog: latest version per video with canonical language and quality."""
-    return _catalog(spark, tables_dir)
+    return run_catalog_upsert(spark, read_table(spark, tables_dir, "video_catalog"), run_dir(spark, "ingest_video_catalog"))
 
 
 def daily_views_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,12 +497,24 @@ def bucket_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend_buckets(_daily_once(spark, tables_dir)).groupBy("rating").agg(F.count(F.lit(1)).alias("videos"))
 
 
-def video_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master_table(_daily_once(spark, tables_dir), _catalog(spark, tables_dir))
 
 
+def run_master_table(daily: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Write the master table under ``out_dir``, partitioned by rating, so readers of one rating skip the others."""
+    master = master_table(daily, catalog)
+    master.write.mode("overwrite").partitionBy("rating").parquet(out_dir)
+    return daily.sparkSession.read.schema(master.schema).parquet(out_dir).select(*master.columns)
+
+
+def video_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The working table, written by rating: a row for each video and day with features, rating and age."""
+    return run_master_table(_daily_once(spark, tables_dir), _catalog(spark, tables_dir), run_dir(spark, "video_master_table"))
+
+
 def bucket_drilldown(spark: SparkSession, tables_dir: str, rating: int = HOT) -> DataFrame:
-    return video_master_table(spark, tables_dir).where(F.col("rating") == rating)
+    return _master(spark, tables_dir).where(F.col("rating") == rating)
 
 
 def video_daily_series(spark: SparkSession, tables_dir: str, video_id: int = MOST_REPORTED_VIDEO) -> DataFrame:
@@ -509,21 +524,21 @@ def video_daily_series(spark: SparkSession, tables_dir: str, video_id: int = MOS
 
 
 def hot_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hot = video_master_table(spark, tables_dir).where(F.col("rating") == HOT)
+    hot = _master(spark, tables_dir).where(F.col("rating") == HOT)
     return describe(hot, ["views", "video_length", "days_from_upload_to_last_view"], with_dates=False)
 
 
 def hot_language_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_shares(video_master_table(spark, tables_dir), "video_language")
+    return segment_shares(_master(spark, tables_dir), "video_language")
 
 
 def hot_quality_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_shares(video_master_table(spark, tables_dir), "video_quality")
+    return segment_shares(_master(spark, tables_dir), "video_quality")
 
 
 def rating_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        video_master_table(spark, tables_dir)
+        _master(spark, tables_dir)
         .groupBy("rating", "days_from_upload_to_last_view")
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy(F.col("rating").asc(), F.col("days_from_upload_to_last_view").asc_nulls_first())
@@ -546,7 +561,7 @@ def approx_view_quantiles_by_rating(spark: SparkSession, tables_dir: str) -> Dat
     probs = [0.25, 0.5, 0.75, 0.9]
     q = F.percentile_approx("views", probs, 10000)
     return (
-        video_master_table(spark, tables_dir)
+        _master(spark, tables_dir)
         .groupBy("rating")
         .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
         .select(
