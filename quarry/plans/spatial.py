@@ -19,6 +19,7 @@ from quarry.functions.geometry import (
 from quarry.functions.once import computed_once
 from quarry.operators.grid_join import contains_join, distance_join
 from quarry.operators.nearest_join import nearest_join
+from quarry.operators.neighbor_counts import neighbor_counts
 from quarry.operators.overlap_join import overlapping_pairs
 from quarry.session import materialized, read_table, run_dir
 from quarry.sources import shapefile
@@ -76,16 +77,6 @@ def point_pairs(points: DataFrame, radius: float = RADIUS) -> DataFrame:
     )
 
 
-def neighbor_counts(points: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """Other points closer than ``radius`` per point. Every point pairs with itself,
-    so grouping the pairs by their left point covers every point; the aggregate
-    combines map-side before its shuffle."""
-    pairs = point_pairs(points, radius)
-    return pairs.groupBy(F.col("left_file").alias("file_name"), F.col("left_line").alias("line_no")).agg(
-        (F.count(F.lit(1)) - 1).alias("neighbors")
-    )
-
-
 def zone_containment(zones: DataFrame, points: DataFrame, cell_size: float | None = None) -> DataFrame:
     joined = contains_join(zone_polygons(parse_zones(zones)), points, ["zone_id"], ["file_name", "line_no"], cell_size)
     return joined.select("zone_id", "file_name", "line_no", "x", "y")
@@ -191,7 +182,7 @@ def point_csv_distance_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbor_counts(_points_once(spark, tables_dir))
+    return neighbor_counts(_points_once(spark, tables_dir), ["file_name", "line_no"], RADIUS)
 
 
 def parse_zone_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
