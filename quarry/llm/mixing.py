@@ -127,7 +127,7 @@ def mixed_copies(
 
     ``size`` counts words, ``copies`` (0 up to ``most``) how often the mix takes the
     row, and ``taken`` the words that makes. Null sources form a source of their
-    own. Null and empty texts have size 0 and one copy. Reruns agree, as choices
+    own. A null id is like any other. Null and empty texts have size 0 and one copy. Reruns agree, as choices
     depend on sizes and hashes of ids; rows that repeat an id and size may share
     their copies in any order.
     """
@@ -145,9 +145,10 @@ def mixed_copies(
     x = F.col("size") / F.col("mean_size")
     bins = F.ceil(F.col("rows") / ROWS_PER_BIN)
     rated = sizes.join(per_source, F.col("source").eqNullSafe(F.col("s"))).select(
-        "id", "size", "source_size", "target",
+        F.col("id").cast("string").alias("id"),  # pandas would turn whole numbers beside a null into doubles
+        "size", "source_size", "target",
         F.when(F.col("size") == 0, 1.0).when(F.col("target") >= most * F.col("source_size"), most).otherwise(tilt(x, most)).alias("rate"),
-        F.xxhash64("source", F.pmod(F.xxhash64("id"), bins)).alias("bin"),
+        F.xxhash64("source", F.pmod(F.xxhash64("id"), bins)).alias("bin"), F.xxhash64("id").alias("tie"),
     )
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
@@ -157,10 +158,10 @@ def mixed_copies(
         return rows.drop(columns=["tie", "rate", "bin"])
 
     id_type = dict(df.dtypes)[id_col]
-    chosen = rated.withColumn("tie", F.xxhash64("id")).groupBy("bin").applyInPandas(
-        choose, f"id {id_type}, size long, source_size long, target double, copies long"
+    chosen = rated.groupBy("bin").applyInPandas(
+        choose, "id string, size long, source_size long, target double, copies long"
     )
-    return chosen.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    return chosen.select(F.col("id").cast(id_type).alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

@@ -67,3 +67,12 @@ def test_mix_repeats_rows(spark):
 
 def test_empty_table(spark):
     assert mixed_copies(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_long_ids_beside_a_null_id(spark):
+    rows = [(2**53 + i, "some words " * 5, "a", 1) for i in range(1, 8)] + [(None, "more words", "a", 2), (5, "w " * 300_000, "b", 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+    got = {r.doc_id: r.copies for r in mixed_copies(df).collect()}
+    assert got.keys() == {r[0] for r in rows}
+    mixed = mix(df)
+    assert mixed.columns == df.columns and mixed.count() == sum(got.values())
