@@ -47,6 +47,7 @@ FIELDS = [
     ("Cabin", "string"),
     ("Embarked", "string"),
 ]
+HEADER = ",".join(name for name, _ in FIELDS)
 BOARDING_FIELDS = [f for f in FIELDS if f[0] != "Survived"]  # passengers yet to travel
 MODEL_INPUTS = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
 CATEGORICAL = [("Sex", "sex"), ("Embarked", "embarked")]
