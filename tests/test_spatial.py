@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.geometry import ring_edges, st_contains, to_wkt
-from quarry.operators.grid_join import contains_join, distance_join
+from quarry.operators.grid_join import contains_join, distance_join, edge_strips, polygon_index, strip_count
 from quarry.plans import spatial
 from quarry.sources import shapefile
 from quarry.sources.points import decimal_points, scan_lines
@@ -443,3 +443,35 @@ def test_points_are_inside_or_outside_never_both(spark, sf001):
     counts = {r["zone_id"]: r["points"] for r in spatial.zone_point_counts(spark, sf001).collect()}
     assert sum(counts.values()) == spatial.zone_point_containment(spark, sf001).count()
     assert set(counts) == {r["zone_id"] for r in spatial.parse_zone_wkt(spark, sf001).collect() if r["rings"] is not None}
+
+
+def test_polygon_with_100_000_vertices(spark):
+    """A column whose sides change with every unit of height, so that each point's answer can be worked out directly."""
+    top = 50_000
+
+    def left(k):
+        return -float(k * 7919 % 500)
+
+    def right(k):
+        return 1000.0 + k * 104_729 % 500
+
+    ring = [(right(k), float(k)) for k in range(top)] + [(left(k), float(k)) for k in reversed(range(top))]
+    polygons = spark.createDataFrame([(1, [_ring_struct(ring)])], f"pid int, rings {RINGS}")
+    rnd = random.Random(4)
+    pts, want = [], []
+    for qid in range(3000):
+        k, x = rnd.randrange(1, top - 1), float(rnd.randrange(-600, 1600))
+        if qid % 3 == 0:
+            x = rnd.choice([left(k), right(k)])  # on a vertex
+        between = qid % 2 == 1
+        low, high = ((f(k) + f(k + 1)) / 2 if between else f(k) for f in (left, right))
+        pts.append((qid, x, k + 0.5 * between))
+        if low < x < high:
+            want.append(qid)
+    pts += [(3000, 0.5, 0.0), (3001, 0.5, top - 1.0), (3002, 0.5, -1.0)]  # on the lowest and the highest edge, and below
+    queries = spark.createDataFrame(pts, "qid int, x double, y double")
+    strips = edge_strips(polygon_index(polygons, ["pid"]).withColumn("__strips", strip_count()), ["pid"]).select(F.size("__edges").alias("n"))
+    most, total = strips.agg(F.max("n"), F.sum("n")).first()
+    assert most <= 200 and total <= 3 * 2 * top
+    for limit in (0, 1 << 28):
+        assert sorted(r.qid for r in contains_join(polygons, queries, ["pid"], ["qid"], broadcast_bytes=limit).collect()) == want
