@@ -9,6 +9,12 @@ In a byte-pair model the best path isn't the one with the highest sum of scores
 but the one that merging by score leaves. That path is the only one in which
 every two neighbours stay apart when merged on their own, so a step is allowed
 only between such neighbours, and the ids equal the sentencepiece library's.
+
+Long words, such as texts in scripts without spaces, are cut into windows that
+overlap and advance together as well. Where two windows share a piece, one path
+goes over into the other: all neighbours in the joined path stay apart, so it is
+that only path of the whole word.
+
 Characters without a piece become their UTF-8 bytes.
 """
 
@@ -28,7 +34,9 @@ SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 NEVER = 1 << 40
-CACHED_WORDS = 600_000
+CACHED_BYTES, WORD_BYTES = 150_000_000, 200  # memory for known words, and what each takes beside its characters and ids
+STRIDE, OVERLAP = 384, 128  # characters between the starts of a long word's windows, and how many two windows share
+WINDOWS_AT_ONCE = 2000
 TEXT_AT_ONCE = 8_000_000
 
 
@@ -116,11 +124,11 @@ class Pieces:
             a, b = np.where(undo_b, a, self.right[a]), np.where(undo_b, self.left[b], b)
         return fine
 
-    def search(self, words: list[str]) -> list[bytes]:
-        """Ids, as 32-bit integers, of words of one length."""
+    def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For words of one length: the last piece of every beginning, and where that piece starts."""
         n, m = len(words[0]), len(words)
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(m, n).astype(np.uint64)
-        prefix, found, power = self.hashes(chars), [], np.uint64(1)
+        prefix, found, power = self.hashes(chars), [], np.ones(1, np.uint64)
         for length in range(1, min(n, self.longest) + 1):
             power = power * BASE
             key = prefix[:, length:] - prefix[:, :-length] * power
@@ -138,6 +146,11 @@ class Pieces:
                 best[rows] = np.maximum(best[rows], length)
                 piece[rows, end] = last[rows]
             back[:, end] = end - best
+        return piece, back
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids, as 32-bit integers, of words of one length."""
+        piece, back = self.search(words)
         return [self.path(w, p, b) for w, p, b in zip(words, piece.tolist(), back.tolist(), strict=True)]
 
     def path(self, word: str, piece: list[int], back: list[int]) -> bytes:
@@ -150,24 +163,94 @@ class Pieces:
             at = back[at]
         return np.array(ids[::-1], np.int32).tobytes()
 
+    def steps(self, texts: Iterable[str]) -> dict[str, list[tuple[int, int, int]]]:
+        """The path through each text: start, end and piece of every step."""
+        out = {}
+        for same in equally_long(texts):
+            piece, back = self.search(same)
+            for text, p, b in zip(same, piece.tolist(), back.tolist(), strict=True):
+                path, at = [], len(text)
+                while at:
+                    path.append((b[at], at, p[at]))
+                    at = b[at]
+                out[text] = path[::-1]
+        return out
+
+    def encode_long(self, word: str) -> bytes:
+        """Ids, as 32-bit integers, of one word that is longer than a window."""
+        starts = range(0, len(word) - OVERLAP, STRIDE)
+        ids, path, known = [], [], {}  # path: the steps since two windows were joined last
+        for k, start in enumerate(starts):
+            if k % WINDOWS_AT_ONCE == 0:
+                known = self.steps({word[s : s + STRIDE + OVERLAP] for s in starts[k : k + WINDOWS_AT_ONCE]})
+            end = start + STRIDE + OVERLAP
+            ahead = moved(known[word[start:end]], start)
+            common = shared_step(path, ahead)
+            if path and not common:
+                # A short pattern that repeats can put windows out of step: start where a step of the path does.
+                start = min((a for a, _, _ in path[-OVERLAP:] if a >= start), default=start)
+                if word[start:end] not in known:
+                    known |= self.steps([word[start:end]])
+                ahead = moved(known[word[start:end]], start)
+                common = shared_step(path, ahead)
+                if not common:
+                    return self.encode_words([word])[0]
+            here, there = common or (0, 0)
+            ids.append(self.ids_of(word, path[:here]))
+            path = ahead[there:]
+        return b"".join([*ids, self.ids_of(word, path)])
+
+    def ids_of(self, word: str, path: list[tuple[int, int, int]]) -> bytes:
+        ids = []
+        for start, _, piece in path:
+            if piece == self.unknown:
+                ids += [int(self.byte_id[b]) for b in word[start].encode("utf-8", "surrogatepass")]
+            else:
+                ids.append(piece)
+        return np.array(ids, np.int32).tobytes()
+
+
+def moved(path: list[tuple[int, int, int]], by: int) -> list[tuple[int, int, int]]:
+    return [(start + by, end + by, piece) for start, end, piece in path]
+
+
+def shared_step(path: list[tuple[int, int, int]], ahead: list[tuple[int, int, int]]) -> tuple[int, int] | None:
+    """Where the last step that both paths have stands in each."""
+    place = {step: k for k, step in enumerate(ahead[:OVERLAP])}
+    for k in range(len(path) - 1, -1, -1):
+        if path[k] in place:
+            return k, place[path[k]]
+        if path[k][0] < ahead[0][0]:
+            return None
+    return None
+
+
+def equally_long(words: Iterable[str]) -> Iterator[list[str]]:
+    """The words in groups of one length and a limited size."""
+    by_length: dict[int, list[str]] = {}
+    for word in words:
+        by_length.setdefault(len(word), []).append(word)
+    for length, same in by_length.items():
+        step = max(1, 400_000 // length)
+        for k in range(0, len(same), step):
+            yield same[k : k + step]
+
 
 class Codec:
-    """Encodes and decodes texts; keeps the ids of words seen before, up to a fixed number."""
+    """Encodes and decodes texts; keeps the ids of words seen before, up to a fixed size."""
 
     def __init__(self, pieces: Pieces) -> None:
-        self.pieces, self.known = pieces, {}
+        self.pieces, self.known, self.held = pieces, {}, 0
         self.bytes_of = [p.replace(SPACE, " ").encode() for p in pieces.text]
         for value, i in enumerate(pieces.byte_id.tolist()):
             self.bytes_of[i] = bytes([value])
 
     def learn(self, words: Iterable[str]) -> None:
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
-        for length, same in by_length.items():
-            step = max(1, 400_000 // length)
-            for k in range(0, len(same), step):
-                self.known.update(zip(same[k : k + step], self.pieces.search(same[k : k + step]), strict=True))
+        for same in equally_long(words):
+            if len(same[0]) > STRIDE + OVERLAP:
+                self.known.update((word, self.pieces.encode_long(word)) for word in same)
+            else:
+                self.known.update(zip(same, self.pieces.encode_words(same), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text. New words of many texts are searched together."""
@@ -183,8 +266,11 @@ class Codec:
     def looked_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         words = set().union(*group)
         new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
+        size = WORD_BYTES * len(new) + 8 * sum(map(len, new))
+        if self.held + size > CACHED_BYTES:
+            self.known, self.held, new = {}, 0, words
+            size = WORD_BYTES * len(new) + 8 * sum(map(len, new))
+        self.held += size
         self.learn(new)
         for units in group:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, units)), np.int32)
