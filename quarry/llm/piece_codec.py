@@ -34,7 +34,8 @@ SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 NEVER = 1 << 40
-CACHED_BYTES, WORD_BYTES = 150_000_000, 200  # memory for known words, and what each takes beside its characters and ids
+CACHED_BYTES = 150_000_000  # memory for known words
+WORD_BYTES, CHAR_BYTES = 200, 6  # what a known word takes: fixed, and for each character with its ids
 STRIDE, OVERLAP = 384, 128  # characters between the starts of a long word's windows, and how many two windows share
 WINDOWS_AT_ONCE = 2000
 TEXT_AT_ONCE = 8_000_000
@@ -266,10 +267,10 @@ class Codec:
     def looked_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         words = set().union(*group)
         new = words.difference(self.known)
-        size = WORD_BYTES * len(new) + 8 * sum(map(len, new))
+        size = WORD_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
         if self.held + size > CACHED_BYTES:
             self.known, self.held, new = {}, 0, words
-            size = WORD_BYTES * len(new) + 8 * sum(map(len, new))
+            size = WORD_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
         self.held += size
         self.learn(new)
         for units in group:
