@@ -95,9 +95,3 @@ def filled_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         for i, c in enumerate(columns)
     ]
     return _stack(one, rows, ["column_name", "non_null", "null_count"])
-
-
-def frequency(df: DataFrame, keys: Sequence[str], count_name: str = "count") -> DataFrame:
-    """Rows per distinct key combination; NULL forms its own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-

@@ -147,6 +147,9 @@ def feature_frame(passengers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- encoding
 
 
+MOST_CATEGORIES = 1000
+
+
 def category_index(frame: DataFrame, columns=("Sex", "Embarked")) -> DataFrame:
     """Per column: categories by frequency descending, ties by value; index 0.0, 1.0, ...
 
@@ -168,9 +171,15 @@ def category_index(frame: DataFrame, columns=("Sex", "Embarked")) -> DataFrame:
     )
 
 
-def learned_labels(frame: DataFrame, columns=("Sex", "Embarked")) -> dict[str, list[str]]:
-    """Model metadata: the ordered categories of each column (one entry per category)."""
-    rows = category_index(frame, columns).collect()
+def learned_labels(frame: DataFrame, columns=("Sex", "Embarked"), most: int = MOST_CATEGORIES) -> dict[str, list[str]]:
+    """Model metadata: the ordered categories of each column (one entry per category).
+
+    Each category is a slot of the model's input, so columns with more than ``most`` in all are refused
+    as free text: no more than that is ever fetched.
+    """
+    rows = category_index(frame, columns).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"{', '.join(columns)} hold over {most} categories; clean them before training")
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["index"])):
         out[r["column_name"]].append(r["category"])

@@ -135,11 +135,6 @@ def quarantined_catalog_values(catalog: DataFrame) -> DataFrame:
     )
 
 
-def upsert_catalog(current: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Merge new raw versions into a raw-version table: the latest updated_at per video wins."""
-    return latest_versions(current.unionByName(new_versions))
-
-
 def with_features(daily: DataFrame, catalog_now: DataFrame) -> DataFrame:
     """Daily views plus the constant global user and current features (NULL without a catalog row).
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -60,6 +61,9 @@ def test_category_index_and_one_hot(spark):
     assert idx[("Sex", "z")] == 0.0 and idx[("Sex", "a")] == 1.0 and idx[("Sex", "b")] == 2.0
     labels = P.learned_labels(frame)
     assert labels["Sex"] == ["z", "a", "b"]
+    assert P.learned_labels(frame, most=4) == labels
+    with pytest.raises(ValueError, match="over 3 categories"):
+        P.learned_labels(frame, most=3)
     test = spark.createDataFrame(
         [(1, "z", "S", 1.0, 1, 0, 5.0), (2, "a", "S", 1.0, 1, 0, 5.0), (3, "b", "S", 1.0, 1, 0, 5.0),
          (4, "unseen", "Q", 1.0, 1, 0, 5.0)],
