@@ -2,10 +2,11 @@
 
 Sites are counted in a pyramid of grid cells. A cell with more than ``leaf_sites``
 sites is cut into 8 x 8 smaller ones, again and again, so dense areas get small
-cells and empty ones none. Points descend the pyramid together, one level at a
-time: each point keeps the cells that can hold its nearest site, judged by the
-bounding boxes of the sites inside. Only sites in the last cells left are
-compared. Every step is an equi-join on a cell's number.
+cells and empty ones none. Points descend the pyramid twice, one level at a time. The first
+time each point follows one cell, down to a site close by. The second time it keeps the
+cells that can hold a closer site, judged by the bounding boxes of the sites inside.
+Only sites in the last cells left are compared. Every step is an equi-join on a cell's
+number that brings all smaller cells in one row, so points aren't copied for cells too far away.
 
 Distances bound the search only through real coordinates, so a coordinate that
 rounding puts into the neighbouring cell does no harm.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,12 +87,22 @@ class SitePyramid:
         self.sites = materialized(spark, placed, "placed_sites")
 
 
-def _gap(p: str, low: str, high: str):
-    return F.greatest(F.col(low) - F.col(p), F.col(p) - F.col(high), F.lit(0.0))
+def _gap(p: str, low: Column, high: Column) -> Column:
+    return F.greatest(low - F.col(p), F.col(p) - high, F.lit(0.0))
 
 
-def _reach(p: str, low: str, high: str):
-    return F.greatest(F.abs(F.col(p) - F.col(low)), F.abs(F.col(p) - F.col(high)))
+def _reach(p: str, low: Column, high: Column) -> Column:
+    return F.greatest(F.abs(F.col(p) - low), F.abs(F.col(p) - high))
+
+
+def _least(c: Column) -> Column:
+    """Distance below which the cell ``c`` has no site."""
+    return F.hypot(_gap("x", c["x0"], c["x1"]), _gap("y", c["y0"], c["y1"]))
+
+
+def _most(c: Column) -> Column:
+    """Distance within which the cell ``c`` surely has a site."""
+    return F.hypot(_reach("x", c["x0"], c["x1"]), _reach("y", c["y0"], c["y1"]))
 
 
 def nearest_join(
@@ -121,28 +132,34 @@ def nearest_join(
         require_skew_join(spark)
         return df
 
-    per_point = Window.partitionBy(*point_keys)
-    found, open_ = None, _finite(points).select(*point_keys, "x", "y", F.lit(float("inf")).alias("within"))
-    for level, (cells, size) in enumerate(zip(pyramid.levels, pyramid.sizes, strict=True)):
-        if level:
-            reached = open_.join(side(cells, size), "parent")
-        else:  # the top cell holds all sites
-            top = cells.first()
-            cell = F.struct(*[F.lit(top["cell"][c]).cast("long").alias(c) for c in ("cx", "cy")])
-            reached = open_.select("*", cell.alias("cell"), *[F.lit(top[c]).alias(c) for c in ("x0", "y0", "x1", "y1", "leaf")])
-        reached = reached.select(
-            *point_keys, "x", "y", "cell", "leaf", "within",
-            F.hypot(_gap("x", "x0", "x1"), _gap("y", "y0", "y1")).alias("least"),
-            F.hypot(_reach("x", "x0", "x1"), _reach("y", "y0", "y1")).alias("most"),
-        )
-        within = F.least(F.col("within"), F.min("most").over(per_point))
-        near = reached.withColumn("within", within).where(F.col("least") <= F.col("within") * (1 + 1e-12)).drop("least", "most")
-        near = near.withColumn("level", F.lit(level))
-        if level + 1 < len(pyramid.levels):
-            near = materialized(spark, near, "nearest_cells")
-            open_ = near.where("NOT leaf").select(*point_keys, "x", "y", "within", F.col("cell").alias("parent"))
-        leaves = near.where("leaf").select(*point_keys, F.col("x").alias("px"), F.col("y").alias("py"), "level", "cell")
-        found = leaves if found is None else found.unionByName(leaves)
-    pairs = found.join(side(pyramid.sites, pyramid.count), ["level", "cell"])
-    best = pairs.groupBy(*point_keys).agg(F.min(F.struct(F.hypot(F.col("px") - F.col("x"), F.col("py") - F.col("y")).alias("distance"), "site")).alias("b"))
+    # The top cell is number 0, 0. As part of each row, not a constant, it leaves Spark an equi-join.
+    zero = (F.col("x") * 0).cast("long")
+    start = zero.cast("int").alias("level"), F.struct(zero.alias("cx"), zero.alias("cy")).alias("cell")
+    box = F.struct("cell", "x0", "y0", "x1", "y1")
+    below = [  # up to 64 smaller cells for each cell that isn't a last one
+        side(cells.groupBy(F.lit(level).alias("level"), "parent").agg(F.collect_list(box).alias("inner")).withColumnRenamed("parent", "cell"), size)
+        for level, (cells, size) in enumerate(zip(pyramid.levels[1:], pyramid.sizes[1:], strict=True))
+    ]
+    spots = pyramid.sites.groupBy("level", "cell").agg(F.collect_list(F.struct("x", "y", "site")).alias("spots"))  # up to leaf_sites
+    spots = side(spots, pyramid.count)
+
+    def away(s: Column) -> Column:
+        return F.hypot(F.col("x") - s["x"], F.col("y") - s["y"])
+
+    # One way down for each point ends at a site close by, whose distance bounds the search.
+    near = _finite(points).select(*point_keys, "x", "y", *start)
+    for level, inner in enumerate(below):
+        closest = F.array_min(F.transform("inner", lambda c: F.struct(_most(c).alias("most"), c["cell"].alias("cell"))))["cell"]
+        deeper = F.when(F.col("inner").isNotNull(), level + 1).otherwise(F.col("level")).alias("level")
+        near = near.join(inner, ["level", "cell"], "left").select(*point_keys, "x", "y", deeper, F.coalesce(closest, "cell").alias("cell"))
+    near = near.join(spots, ["level", "cell"]).select(*point_keys, "x", "y", F.array_min(F.transform("spots", away)).alias("within"))
+    reached = materialized(spark, near, "nearest_bounds").select(*point_keys, "x", "y", "within", *start)
+    for level, inner in enumerate(below):
+        close = F.filter("inner", lambda c: _least(c) <= F.col("within") * (1 + 1e-12))
+        deeper = F.lit(level + 1).alias("level")
+        cells = F.transform(close, lambda c: F.struct(deeper, c["cell"].alias("cell")))
+        cells = F.coalesce(cells, F.array(F.struct("level", "cell")))
+        reached = reached.join(inner, ["level", "cell"], "left").select(*point_keys, "x", "y", "within", F.inline(cells))
+    best = F.array_min(F.transform("spots", lambda s: F.struct(away(s).alias("distance"), s["site"].alias("site"))))
+    best = reached.join(spots, ["level", "cell"]).select(*point_keys, best.alias("b")).groupBy(*point_keys).agg(F.min("b").alias("b"))
     return best.select(*point_keys, *[F.col(f"b.site.{k}").alias(k) for k in site_keys], F.col("b.distance").alias("distance"))

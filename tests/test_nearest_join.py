@@ -62,3 +62,13 @@ def test_points_meet_few_sites(spark):
     df = nearest_join(points, grid.withColumnRenamed("id", "s"), ["p"], ["s"])
     assert df.where("p = s").count() == 40_000
     assert "NestedLoop" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_points_are_not_copied_for_cells_too_far_away(spark):
+    rng = random.Random(12)
+    sites = [("s", i, rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(600)]
+    points = spark.range(400).select(F.col("id").alias("p"), (F.rand(3) * 100).alias("x"), (F.rand(4) * 100).alias("y"))
+    df = nearest_join(points, spark.createDataFrame(sites, SITES), ["p"], ["site", "nr"], leaf_sites=8)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert df.count() == 400
+    assert "Window" not in plan  # comparing a point's copies with each other needs all of them shuffled
