@@ -23,12 +23,18 @@ from quarry.sources.points import decimal_points, located_points, scan_lines
 from quarry.streaming.arrivals import arrival_files
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+BATCH_BYTES = 256 * 1024 * 1024
 ASSIGNED_SCHEMA = "zone_id bigint, file_name string, line_no bigint, x double, y double"
 
 
 def stream_zone_assignment(
-    spark: SparkSession, zones: DataFrame, source: str, out_dir: str, files_per_batch: int = 8
+    spark: SparkSession, zones: DataFrame, source: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Assign the points of all files in ``source`` not read yet, and return every assignment under ``out_dir``.
+
+    Each micro-batch is matched against all zones, which travel to the executors anew. So it takes
+    ``BATCH_BYTES`` of files, or ``files_per_batch`` files if that is given.
+    """
     assigned = os.path.join(out_dir, "assigned")
     rejected = os.path.join(out_dir, "rejected")
     polygons = zone_polygons(parse_zones(zones))
@@ -48,7 +54,8 @@ def stream_zone_assignment(
             os.path.join(rejected, f"batch={batch_id}")
         )
 
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    at_once = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(LINE_SCHEMA).option(*at_once).parquet(source)
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))

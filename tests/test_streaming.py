@@ -91,3 +91,14 @@ def test_zone_assignment_stream_restart_assigns_each_line_once(spark, scratch):
     assert second == sorted(first + [(1, "p.csv", 5, 5.0, 5.0), (2, "p.csv", 4, 15.0, 5.0)])
     rejected = [r["line"] for r in spark.read.parquet(os.path.join(out, "rejected")).collect()]
     assert rejected == ["bad"]
+
+
+def test_small_point_files_share_one_match_against_the_zones(spark, scratch):
+    from quarry.streaming.points import stream_zone_assignment
+
+    zones = spark.createDataFrame([(1, "z", "POLYGON ((0 0, 0 9, 9 9, 9 0, 0 0))")], "zone_id long, zone_name string, wkt string")
+    lines = spark.range(1, 21).selectExpr("concat('f', id) AS file_name", "id AS line_no", "'3,4' AS line")
+    lines.repartition(20, "file_name").write.option("maxRecordsPerFile", 1).parquet(os.path.join(scratch, "source"))
+    rows = stream_zone_assignment(spark, zones, os.path.join(scratch, "source"), os.path.join(scratch, "out"))
+    assert rows.count() == 20
+    assert len([d for d in os.listdir(os.path.join(scratch, "out", "assigned")) if d.startswith("batch=")]) == 1
