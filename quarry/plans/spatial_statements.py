@@ -17,23 +17,27 @@ from quarry.functions.geometry import to_wkt
 from quarry.plans.spatial import points_of, shape_records
 from quarry.session import materialized, read_table
 
-#: Shapefile points strictly inside shapefile polygons; both sides share grid cells of side 500.
+#: Shapefile points strictly inside shapefile polygons. A point is tested against the piece of a polygon in its grid cell of side 50.
+#: The rows are few bytes but much work, so their number of partitions is given: by size, Spark would leave them to a few tasks.
 CONTAINS = """
 WITH areas AS (
   SELECT file_name, record_number, st_geom_from_wkt(wkt) AS area FROM shapes WHERE folder = 'polygons' AND kind = 'POLYGON'
 ), sites AS (
   SELECT file_name, record_number, st_geom_from_wkt(wkt) AS site FROM shapes WHERE folder = 'points' AND kind = 'POINT'
-), area_cells AS (SELECT *, explode(cells) AS cell FROM (SELECT *, st_cells(area, 500) AS cells FROM areas)),
-site_cells AS (SELECT *, explode(cells) AS cell FROM (SELECT *, st_cells(site, 500) AS cells FROM sites))
+), all_pieces AS (SELECT file_name, record_number, inline_outer(pieces) AS (cell, edges) FROM (SELECT *, st_pieces(area, 50) AS pieces FROM areas)),
+all_cells AS (SELECT *, explode_outer(cells) AS cell FROM (SELECT *, st_cells(site, 50) AS cells FROM sites)),
+area_pieces AS (SELECT /*+ REPARTITION(256, cell) */ * FROM all_pieces WHERE cell IS NOT NULL),
+site_cells AS (SELECT /*+ REPARTITION(256, cell) */ * FROM all_cells WHERE cell IS NOT NULL)
 SELECT a.file_name AS polygon_file, a.record_number AS polygon_record, s.file_name AS point_file, s.record_number AS point_record
-FROM area_cells a JOIN site_cells s ON a.cell = s.cell
-WHERE st_contains(a.area, s.site)
+FROM area_pieces a JOIN site_cells s ON a.cell = s.cell
+WHERE st_contains(a.edges, s.site)
 """
 #: CSV points less than 2 apart, each with itself and in both orders. One side is copied to the cells around it.
+#: The outer form of explode keeps Spark from computing all cells a second time, to filter out rows without any.
 DISTANCE = """
 WITH located AS (SELECT file_name, line_no, st_point(x, y) AS p FROM points),
-own AS (SELECT *, explode(cells) AS cell FROM (SELECT *, st_cells(p, 2) AS cells FROM located)),
-around AS (SELECT *, explode(cells) AS cell FROM (SELECT *, st_cells_around(p, 2) AS cells FROM located))
+own AS (SELECT *, explode_outer(cells) AS cell FROM (SELECT *, st_cells(p, 2) AS cells FROM located)),
+around AS (SELECT *, explode_outer(cells) AS cell FROM (SELECT *, st_cells_around(p, 2) AS cells FROM located))
 SELECT a.file_name AS left_file, a.line_no AS left_line, b.file_name AS right_file, b.line_no AS right_line
 FROM own a JOIN around b ON a.cell = b.cell
 WHERE st_geom_distance(a.p, b.p) < 2
@@ -50,7 +54,9 @@ def register_views(lines: DataFrame, files: DataFrame) -> None:
     """Register the functions and the two views; a view registered before under the same name is replaced."""
     spark = lines.sparkSession
     sql_geometry.register(spark)
-    shapes = shape_records(files).select("file_name", "folder", "record_number", "kind", to_wkt(F.col("kind"), F.col("rings")).alias("wkt"))
+    # One record can be much larger than others, and few files hold them all: writing and parsing their texts is spread by record.
+    records = shape_records(files).repartition(4 * spark.sparkContext.defaultParallelism, "file_name", "record_number")
+    shapes = records.select("file_name", "folder", "record_number", "kind", to_wkt(F.col("kind"), F.col("rings")).alias("wkt"))
     materialized(spark, points_of(lines), "points").createOrReplaceTempView("points")
     materialized(spark, shapes, "shapes").createOrReplaceTempView("shapes")
 

@@ -40,6 +40,20 @@ def test_distance_envelope_and_cells(sql):
     assert len(sql("st_cells_around(st_point(0, 0), 2)")) == 9
 
 
+def test_a_piece_decides_as_the_whole_area(spark, sql):
+    apart = "MULTIPOLYGON (((0 0, 0 10, 10 10, 10 0, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4)), ((0 31, 5 39, 10 31, 0 31)))"
+    pieces = f"(SELECT inline(p) AS (cell, edges) FROM (SELECT st_pieces(st_geom_from_wkt('{apart}'), 3) AS p))"
+    points = "(SELECT st_point(x / 2, y / 2) AS p FROM (SELECT explode(sequence(-2, 22)) AS x), (SELECT explode(sequence(-2, 80)) AS y))"
+    whole = spark.sql(f"SELECT p FROM {points} WHERE st_contains(st_geom_from_wkt('{apart}'), p)")
+    by_piece = spark.sql(f"SELECT p FROM {pieces} JOIN {points} ON cell = st_cells(p, 3)[0] WHERE st_contains(edges, p)")
+    assert sorted(map(str, by_piece.collect())) == sorted(map(str, whole.collect())) and whole.count() > 300
+
+
+def test_pieces_of_a_large_area_have_few_edges(sql):
+    ring = "transform(sequence(0, 2000), k -> named_struct('x', 1000 * cos(k % 2000 * pi() / 1000), 'y', 1000 * sin(k % 2000 * pi() / 1000)))"
+    assert sql(f"array_max(transform(st_pieces(array({ring}), 50), p -> size(p.edges)))") < 250
+
+
 def test_counts_equal_the_jobs(spark, sf0001):
     counts = dict(map(tuple, spatial_statements.spatial_sql_statements(spark, sf0001).collect()))
     assert counts == {
