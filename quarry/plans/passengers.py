@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.errors import AnalysisException
@@ -29,7 +30,7 @@ from quarry.functions.once import computed_once
 from quarry.operators.metrics import confusion_counts, roc_auc, roc_auc_by
 from quarry.operators.splits import hash_bucket, label_split
 from quarry.operators.stats import describe
-from quarry.session import read_table, run_dir
+from quarry.session import materialized, read_table, run_dir
 from quarry.sources.csv_lines import fits, record_pattern, split_fields, typed, unquote
 
 # (column, type) in file order
@@ -284,13 +285,14 @@ def _model_rows(frame: DataFrame) -> DataFrame:
 
 
 def _fold_data(train: DataFrame, fold: int, partitions: int):
-    """Encoder fit on the other folds; both sides encoded and cached with few partitions."""
+    """Encoder fit on the other folds; both sides encoded and cached."""
     fit_rows = train.where(F.col("fold") != fold)
     held_out = train.where(F.col("fold") == fold)
     encoder = CategoryEncoder().fit(fit_rows)
     cols = ["features", "label_d"]
     fit_vec = encoder.transform(fit_rows).select(*cols).repartition(partitions).persist()
-    held_vec = encoder.transform(held_out).select(*cols).repartition(partitions).persist()
+    # Each held-out row is scored by dozens of models, so these rows are spread further.
+    held_vec = encoder.transform(held_out).select(*cols).repartition(16 * partitions).persist()
     return fit_vec, held_vec
 
 
@@ -299,15 +301,19 @@ def _held_out_aucs(held_vec: DataFrame, models) -> list[float]:
 
     Each held-out row is scored by every model (the margin, which orders rows as
     the probability does), one row per (row, model): the replication is the grid
-    size, not a pairing of data rows. AUCs come from one grouped computation.
+    size, not a pairing of data rows. AUCs come from one grouped computation. A model
+    that stands for several settings is scored once; one without any weight ties all rows, which is 0.5.
     """
+    weighted = list({id(m): m for m in models if m.coefficients.toArray().any()}.values())
+    if not weighted:
+        return [0.5] * len(models)
     settings = F.array(*[
         F.struct(
             F.lit(i).alias("setting"),
             F.array(*[F.lit(float(c)) for c in m.coefficients.toArray()]).cast("array<double>").alias("w"),
             F.lit(float(m.intercept)).alias("b"),
         )
-        for i, m in enumerate(models)
+        for i, m in enumerate(weighted)
     ])
     rows = held_vec.select(vector_to_array("features").alias("f"), "label_d", F.explode(settings).alias("m"))
     margin = F.col("m.b") + F.aggregate(
@@ -315,7 +321,31 @@ def _held_out_aucs(held_vec: DataFrame, models) -> list[float]:
     )
     scored = rows.select(F.col("m.setting").alias("setting"), margin.alias("score"), F.col("label_d").alias("label"))
     got = {r["setting"]: r["auc"] for r in roc_auc_by(scored, ["setting"], "score", "label").collect()}
-    return [got.get(i) if got.get(i) is not None else 0.5 for i in range(len(models))]
+    aucs = {id(m): got.get(i) for i, m in enumerate(weighted)}
+    return [0.5 if aucs.get(id(m)) is None else aucs[id(m)] for m in models]
+
+
+def _fitted(pool: Executor, fit_vecs: Sequence[DataFrame], settings: Sequence[tuple[int, float, float]]) -> list[list]:
+    """For each of ``fit_vecs`` the model of every setting (maxIter, regParam, elasticNetParam).
+
+    Fits that differ only in maxIter take the same steps. The longest one is run first: where it converges
+    after n steps, its model is also that of every maxIter from n on.
+    """
+
+    def fit(job):
+        rows, (m, r, e) = job
+        lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=m, regParam=r, elasticNetParam=e)
+        return lr.fit(fit_vecs[rows])
+
+    longest = {(r, e): max(m for m, r_, e_ in settings if (r_, e_) == (r, e)) for _, r, e in settings}
+    first = [(i, (m, r, e)) for i in range(len(fit_vecs)) for (r, e), m in longest.items()]
+    models = dict(zip(first, pool.map(fit, first), strict=True))
+    for (i, (_, r, e)), model in list(models.items()):
+        steps = len(model.summary.objectiveHistory) - 1
+        models |= {(i, s): model for s in settings if s[1:] == (r, e) and s[0] >= steps and (i, s) not in models}
+    rest = [(i, s) for i in range(len(fit_vecs)) for s in settings if (i, s) not in models]
+    models |= zip(rest, pool.map(fit, rest), strict=True)
+    return [[models[i, s] for s in settings] for i in range(len(fit_vecs))]
 
 
 def cross_validate(train: DataFrame, grid_values=None, parallelism: int | None = None):
@@ -324,19 +354,18 @@ def cross_validate(train: DataFrame, grid_values=None, parallelism: int | None =
     For each fold the category encoder is fit on the other two folds only, and
     every setting's logistic regression is fit on those rows, ``parallelism`` at a
     time (as CrossValidator's own parallelism does, but with the encoding fit once
-    per fold rather than once per setting). All of a fold's models are then scored
-    on its held-out rows together and their exact AUCs (every distinct score a
-    threshold, ties half) computed in one job. The first setting with the greatest
+    per fold rather than once per setting, and no fit repeated that has converged).
+    All of a fold's models are then scored on its held-out rows together and their
+    exact AUCs (every distinct score a threshold, ties half) computed in one job. The first setting with the greatest
     mean AUC wins and is refit on all training rows with all stages.
 
     Returns (PipelineModel of the best setting, DataFrame of every setting's mean AUC).
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     max_iter, reg_param, elastic_net = grid_values or (MAX_ITER, REG_PARAM, ELASTIC_NET)
     settings = [(int(m), float(r), float(e)) for m in max_iter for r in reg_param for e in elastic_net]
     # Each fit runs many small jobs; twice as many concurrent fits as cores hides their latency.
     parallelism = parallelism or min(32, max(8, 2 * train.sparkSession.sparkContext.defaultParallelism))
+    train = materialized(train.sparkSession, train, "training_rows")  # many passes follow, and lines are costly to parse
     rows = train.count()
     partitions = rows // 500_000 + 1
     folds = [_fold_data(train, f, partitions) for f in range(3)]
@@ -346,14 +375,8 @@ def cross_validate(train: DataFrame, grid_values=None, parallelism: int | None =
             fit_vec.count()
             held_vec.count()
 
-        def fit(job):
-            fit_vec, (m, r, e) = job
-            lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=m, regParam=r, elasticNetParam=e)
-            return lr.fit(fit_vec)
-
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for fit_vec, held_vec in folds:
-                models = list(pool.map(fit, [(fit_vec, st) for st in settings]))
+            for models, (_, held_vec) in zip(_fitted(pool, [f for f, _ in folds], settings), folds, strict=True):
                 fold_aucs.append(_held_out_aucs(held_vec, models))
     finally:
         for fit_vec, held_vec in folds:

@@ -115,6 +115,27 @@ def test_cross_validation_report_and_refit(spark, sf0001):
     assert scored.where(F.col("probability").isNull()).count() == 0
 
 
+def test_converged_fits_are_not_repeated(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [
+        (i % 3, float(rnd.random() < (0.7 if i % 2 else 0.3)), rnd.randint(1, 3), "female" if i % 2 else "male", rnd.uniform(1, 80), 0, 0, rnd.uniform(5, 90), rnd.choice("SCQ"))
+        for i in range(300)
+    ]
+    train = spark.createDataFrame(
+        rows, "fold int, label_d double, Pclass int, Sex string, Age double, SibSp int, Parch int, Fare double, Embarked string"
+    )
+    fits, fit = [], P.LogisticRegression.fit
+    monkeypatch.setattr(P.LogisticRegression, "fit", lambda self, *args: fits.append(self.getMaxIter()) or fit(self, *args))
+
+    def aucs(*max_iter):
+        fits.clear()
+        return [r["mean_auc"] for r in P.cross_validate(train, (max_iter, [0.01, 100.0], [0.5]))[1].orderBy("grid_position").collect()]
+
+    together = aucs(2, 100)
+    assert len(fits) <= 3 * 3 + 1  # of 12 fits and the last one on all rows
+    assert together[:2] == pytest.approx(aucs(2), abs=1e-9)
+
+
 def test_logistic_fit_beats_chance(spark, sf001):
     scored = P.survival_logistic_fit(spark, sf001)
     auc = roc_auc(scored, "probability", "label").first()["auc"]
