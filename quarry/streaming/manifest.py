@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from quarry.plans.passengers import FIELDS, malformed_lines, parse_manifest
 from quarry.session import read_table, run_dir
-from quarry.streaming.arrivals import arrival_files
+from quarry.streaming.arrivals import arrival_files, batch_limit
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 8) -> DataFrame:
+def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Ingest every file in ``source`` not read yet, 256 MB of them at a time or ``files_per_batch`` files if that is given."""
     passengers = os.path.join(out_dir, "passengers")
     quarantine = os.path.join(out_dir, "quarantine")
 
@@ -31,7 +32,7 @@ def stream_manifest(spark: SparkSession, source: str, out_dir: str, files_per_ba
         parse_manifest(batch).write.mode("overwrite").parquet(os.path.join(passengers, f"batch={batch_id}"))
         malformed_lines(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
 
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(LINE_SCHEMA).option(*batch_limit(files_per_batch)).parquet(source)
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))

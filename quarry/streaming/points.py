@@ -20,10 +20,9 @@ from quarry.operators.grid_join import contains_join, default_cell_size, polygon
 from quarry.plans.spatial import parse_zones, zone_polygons
 from quarry.session import read_table, run_dir
 from quarry.sources.points import decimal_points, located_points, scan_lines
-from quarry.streaming.arrivals import arrival_files
+from quarry.streaming.arrivals import arrival_files, batch_limit
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
-BATCH_BYTES = 256 * 1024 * 1024
 ASSIGNED_SCHEMA = "zone_id bigint, file_name string, line_no bigint, x double, y double"
 
 
@@ -33,7 +32,7 @@ def stream_zone_assignment(
     """Assign the points of all files in ``source`` not read yet, and return every assignment under ``out_dir``.
 
     Each micro-batch is matched against all zones, which travel to the executors anew. So it takes
-    ``BATCH_BYTES`` of files, or ``files_per_batch`` files if that is given.
+    256 MB of files, or ``files_per_batch`` files if that is given.
     """
     assigned = os.path.join(out_dir, "assigned")
     rejected = os.path.join(out_dir, "rejected")
@@ -54,8 +53,7 @@ def stream_zone_assignment(
             os.path.join(rejected, f"batch={batch_id}")
         )
 
-    at_once = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
-    stream = spark.readStream.schema(LINE_SCHEMA).option(*at_once).parquet(source)
+    stream = spark.readStream.schema(LINE_SCHEMA).option(*batch_limit(files_per_batch)).parquet(source)
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))

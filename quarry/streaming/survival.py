@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.passengers import BOARDING_FIELDS, MODEL_INPUTS, checked_lines, has_inputs, train_survival_model
 from quarry.session import read_table, run_dir
-from quarry.streaming.arrivals import arrival_files
+from quarry.streaming.arrivals import arrival_files, batch_limit
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SCORES = "file_name string, line_no bigint, PassengerId bigint, probability double, prediction int"
@@ -32,8 +32,11 @@ def survival_scores(model: PipelineModel, passengers: DataFrame) -> DataFrame:
     return scored.select("file_name", "line_no", "PassengerId", survived.alias("probability"), (survived > 0.5).cast("int").alias("prediction"))
 
 
-def stream_survival_scores(spark: SparkSession, model_path: str, source: str, out_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Score every file now in ``source`` that hasn't been scored yet; return all scores under ``out_dir``."""
+def stream_survival_scores(spark: SparkSession, model_path: str, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Score every file now in ``source`` that hasn't been scored yet; return all scores under ``out_dir``.
+
+    A micro-batch takes 256 MB of files, or ``files_per_batch`` files if that is given.
+    """
     model = PipelineModel.load(model_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +50,7 @@ def stream_survival_scores(spark: SparkSession, model_path: str, source: str, ou
             rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch={batch_id}"))
         lines.unpersist()
 
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(LINE_SCHEMA).option(*batch_limit(files_per_batch)).parquet(source)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer.trigger(availableNow=True).start().awaitTermination()
     try:

@@ -46,3 +46,11 @@ def test_restart_scores_no_file_twice(spark, model, scratch):
     again = survival.stream_survival_scores(spark, model, source, out).collect()
     assert sorted((r.file_name, r.line_no) for r in again) == [*sorted(by_line), ("c.csv", 2)]
     assert survival.stream_survival_scores(spark, model, source, out).count() == 5
+
+
+def test_small_files_are_scored_together(spark, model, scratch):
+    files = {f"{i}.csv": [row(i)] for i in range(20)}
+    source = arrival_files(lines(spark, files), F.col("file_name"), os.path.join(scratch, "source"))
+    out = os.path.join(scratch, "out")
+    assert survival.stream_survival_scores(spark, model, source, out).count() == 20
+    assert len([d for d in os.listdir(os.path.join(out, "scores")) if d.startswith("batch=")]) == 1
